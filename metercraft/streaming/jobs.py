@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from metercraft.config import DEFAULTS, BillingSettings
+from metercraft.config import DEFAULTS, MINUTE_MS, BillingSettings
 from metercraft.functions import billing as B
 from metercraft.functions import timecols as TC
 from metercraft.operators import billing as OB
@@ -385,13 +385,17 @@ def final_bills_job(
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str | None = None,
     flush_at_end: bool = True,
+    clock_delay_ms: int = 60 * MINUTE_MS,
 ) -> str:
     """Emit each 10-minute bill once, after its window can no longer change.
 
     The job keeps the ledger as ``ledger_job`` does and tracks the stream's
     message clock (the latest message time seen). In each micro-batch it
     appends, under ``batch_id=N``, the current bill of every key whose window
-    end plus lateness the clock has passed and that no earlier batch emitted.
+    end plus lateness the clock, held back by ``clock_delay_ms``, has passed and
+    that no earlier batch emitted. Messages can be published well after their
+    message time, so the delay keeps a window open until such stragglers
+    have arrived; it should cover the largest publish lag of the senders.
     When the input has ended (``flush_at_end``), the windows the clock never
     closed are emitted too.
     """
@@ -410,7 +414,7 @@ def final_bills_job(
             return
         now_lit = F.lit(now.isoformat(sep=" ")).cast("timestamp")
         ledger = current_ledger(spark, revisions, up_to_batch=batch_id)
-        closing = ledger.where(TC.plus_ms(F.col("window_end"), settings.lateness_ms) <= now_lit)
+        closing = ledger.where(TC.plus_ms(F.col("window_end"), settings.lateness_ms + clock_delay_ms) <= now_lit)
         previous = read_if_exists(spark, final)
         if previous is not None:
             done = previous.where(F.col("batch_id") < batch_id).select(*LEDGER_KEY)
