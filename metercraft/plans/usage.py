@@ -453,3 +453,45 @@ SELECT subscription_id, correlation_id, family, CASE WHEN ends = 0 THEN 'ended'
 FROM runs WHERE starts = 0 OR ends = 0
 """
 )
+
+
+def duration_billing(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
+    """Charge workflow steps by run time instead of per event.
+
+    Runs are Started/Ended pairs of a step family sharing a correlation id (as
+    in ``workflow_durations``). Each run with a non-negative duration is billed
+    per started minute at the unit price; runs whose end precedes their start
+    are counted but not charged. One row per subscription, step family and
+    billing month of the run's start.
+    """
+    runs = workflow_durations(spark, data_dir)
+    billable = F.col("duration_ms") >= 0
+    minutes = F.when(billable, F.ceil(F.col("duration_ms") / F.lit(60_000.0))).otherwise(F.lit(0)).cast("bigint")
+    per_cycle = runs.groupBy(
+        "subscription_id", "family", TC.billing_cycle(F.col("started_at")).alias("billing_cycle")
+    ).agg(
+        F.count_if(billable).alias("runs"),
+        F.count_if(~billable).alias("negative_runs"),
+        F.sum(F.when(billable, F.col("duration_ms")).otherwise(F.lit(0))).alias("run_ms"),
+        F.sum(minutes).alias("billed_minutes"),
+    )
+    return per_cycle.withColumn("cost", B.cost(F.col("billed_minutes"), settings.unit_cost))
+
+
+DURATION_BILLING_SQL = (
+    PARSED_MESSAGES_CTE
+    + RUNS_CTE
+    + """
+, d AS (
+    SELECT subscription_id, family, started_at, epoch_ms(ended_at) - epoch_ms(started_at) AS duration_ms
+    FROM runs WHERE starts > 0 AND ends > 0
+)
+SELECT subscription_id, family, strftime(started_at, '%m-%Y') AS billing_cycle,
+       count(*) FILTER (WHERE duration_ms >= 0)::BIGINT AS runs,
+       count(*) FILTER (WHERE duration_ms < 0)::BIGINT AS negative_runs,
+       coalesce(sum(duration_ms) FILTER (WHERE duration_ms >= 0), 0)::BIGINT AS run_ms,
+       coalesce(sum(ceil(duration_ms / 60000.0)) FILTER (WHERE duration_ms >= 0), 0)::BIGINT AS billed_minutes,
+       (coalesce(sum(ceil(duration_ms / 60000.0)) FILTER (WHERE duration_ms >= 0), 0) * 1050.0)::DOUBLE AS cost
+FROM d GROUP BY 1, 2, 3
+"""
+)

@@ -14,7 +14,8 @@ at any point resumes where the last committed micro-batch ended:
 
 Jobs run with ``availableNow`` triggers so backfills and tests process all
 available input and stop; a deployment runs the same definitions with a
-processing-time trigger.
+processing-time trigger. Jobs taking ``start=False`` return their output path
+and an unstarted writer instead, so several of them can run side by side.
 """
 
 from __future__ import annotations
@@ -53,13 +54,19 @@ class StreamPaths:
         return os.path.join(self.checkpoints, name)
 
 
-def run_available(writer: DataStreamWriter) -> None:
-    """Process all input available now, then stop; failures are raised."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(str(error))
+def run_available(*writers: DataStreamWriter) -> None:
+    """Run queries side by side over all input available now, then stop; failures are raised."""
+    running = [w.trigger(availableNow=True).start() for w in writers]
+    errors = []
+    for query in running:
+        try:
+            query.awaitTermination()
+        except Exception as exc:
+            errors.append(exc)
+        if query.exception() is not None:
+            errors.append(query.exception())
+    if errors:
+        raise RuntimeError(str(errors[0]))
 
 
 def one_per_message_stream(df: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
@@ -104,19 +111,23 @@ def archive_job(
     settings: BillingSettings = DEFAULTS,
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str | None = None,
-) -> str:
+    start: bool = True,
+):
     """Archive every parsed event, billable or not, as seven text columns."""
     messages = read_message_stream(spark, source, max_files_per_trigger)
     rows = OP.parsed_rows(messages, keep=("message_id", "publish_time"))
     events = one_per_message_stream(rows, redelivery_horizon)
     out = sinks.table_location(paths.tables, settings.table_prefix, sinks.ARCHIVE)
-    run_available(
+    writer = (
         sinks.archive_rows(events)
         .writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", paths.checkpoint("archive"))
         .outputMode("append")
     )
+    if not start:
+        return out, writer
+    run_available(writer)
     return out
 
 
@@ -130,7 +141,8 @@ def quarantine_job(
     settings: BillingSettings = DEFAULTS,
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str | None = None,
-) -> str:
+    start: bool = True,
+):
     """Append every malformed line with its cause to the quarantine table; never stops on bad input.
 
     Each micro-batch reports its count as the observed metric ``parse_errors``;
@@ -144,12 +156,15 @@ def quarantine_job(
     distinct = one_per_message_stream(rejected, redelivery_horizon).drop("publish_time")
     observed = distinct.observe("parse_errors", F.count(F.lit(1)).alias("parse_errors"))
     out = sinks.table_location(paths.tables, settings.table_prefix, QUARANTINE)
-    run_available(
+    writer = (
         observed.writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", paths.checkpoint("quarantine"))
         .outputMode("append")
     )
+    if not start:
+        return out, writer
+    run_available(writer)
     return out
 
 
@@ -230,7 +245,8 @@ def ledger_job(
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str | None = None,
     name: str = "ledger",
-) -> str:
+    start: bool = True,
+):
     """Keep the 10-minute ledger current: each micro-batch writes the revised bill of every key it touched."""
     messages = read_message_stream(spark, source, max_files_per_trigger) if isinstance(source, str) else source
     updates = ledger_updates(billable_stream(messages, catalog, redelivery_horizon), settings)
@@ -239,11 +255,14 @@ def ledger_job(
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_revision(bill_rows(batch, settings), revisions, batch_id)
 
-    run_available(
+    writer = (
         updates.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", paths.checkpoint(name))
     )
+    if not start:
+        return revisions, writer
+    run_available(writer)
     return revisions
 
 
@@ -261,11 +280,12 @@ def billing_job(
     Three streaming queries share one source definition, each with its own
     checkpoint, so each output resumes independently after a stop.
     """
-    return {
-        "quarantine": quarantine_job(spark, source, paths, settings, max_files_per_trigger, redelivery_horizon),
-        "archive": archive_job(spark, source, paths, settings, max_files_per_trigger, redelivery_horizon),
-        "ledger": ledger_job(spark, source, catalog, paths, settings, max_files_per_trigger, redelivery_horizon),
-    }
+    args = (max_files_per_trigger, redelivery_horizon)
+    quarantine, q_writer = quarantine_job(spark, source, paths, settings, *args, start=False)
+    archive, a_writer = archive_job(spark, source, paths, settings, *args, start=False)
+    ledger, l_writer = ledger_job(spark, source, catalog, paths, settings, *args, start=False)
+    run_available(q_writer, a_writer, l_writer)
+    return {"quarantine": quarantine, "archive": archive, "ledger": ledger}
 
 
 def short_window_job(

@@ -61,6 +61,7 @@ CASES = [
     (usage.active_users, usage.ACTIVE_USERS_SQL),
     (usage.workflow_durations, usage.WORKFLOW_DURATIONS_SQL),
     (usage.unpaired_runs, usage.UNPAIRED_RUNS_SQL),
+    (usage.duration_billing, usage.DURATION_BILLING_SQL),
     (streams.ingest_stream, streams.INGEST_STREAM_SQL),
     (streams.archive_job, streams.ARCHIVE_JOB_SQL),
     (streams.quarantine_job, streams.QUARANTINE_JOB_SQL),
