@@ -32,9 +32,13 @@ EVENT_COLUMNS = (
 def parse_lines(messages: DataFrame, keep: tuple[str, ...] = ("message_id", "message_time")) -> DataFrame:
     """Parse every line, keeping copies: the kept message columns, the seven
     fields (null where the line does not parse) and ``reason`` (null when it parses).
+
+    The pieces are produced by ``inline`` of a one-element array. Filters of
+    later steps stay above that generator instead of being rewritten in terms of
+    ``split(line)``, so each line is split once rather than once per reference.
     """
     pieces = P.split_line(F.col("line"))
-    split = messages.select(*keep, F.col("line"), pieces.alias("_pieces"))
+    split = messages.select(*keep, F.col("line"), F.inline(F.array(F.struct(pieces.alias("_pieces")))))
     timestamp_text = P.field_at(F.col("_pieces"), P.FIELD_COUNT - 1)
     with_ts = split.select(
         *keep,
