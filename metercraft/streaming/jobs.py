@@ -226,14 +226,31 @@ def billable_stream(
     return one_per_message_stream(rows, redelivery_horizon)
 
 
-def ledger_updates(events: DataFrame, settings: BillingSettings) -> DataFrame:
-    """Running per-key aggregate of accepted events for the 10-minute ledger."""
+def ledger_updates(events: DataFrame, settings: BillingSettings, state_horizon: str | None = None) -> DataFrame:
+    """Running per-key aggregate of accepted events for the 10-minute ledger.
+
+    Acceptance (message time before window end plus lateness) is a row filter,
+    so the result does not depend on micro-batch boundaries. Without
+    ``state_horizon`` the aggregation state keeps every key ever billed, which
+    is exact whatever the senders' clocks do. With a horizon (e.g. ``"2 days"``)
+    the aggregate also groups by the window's close time and carries a
+    watermark on it: Spark evicts windows that closed more than the horizon
+    before the latest close seen and ignores later events for them. The horizon
+    must exceed the largest lead of a sender's clock plus the lateness, so pair
+    it with the clock-skew quarantine bound.
+    """
     accepted = OB.accepted(OB.with_window(events, settings.window_ms), settings.lateness_ms)
-    return accepted.groupBy("window_start", "window_end", *OB.KEY_COLUMNS).agg(
+    keys = ["window_start", "window_end", *OB.KEY_COLUMNS]
+    if state_horizon is not None:
+        close = TC.plus_ms(F.col("window_end"), settings.lateness_ms)
+        accepted = accepted.withColumn("window_close", close).withWatermark("window_close", state_horizon)
+        keys = ["window_close", *keys]
+    updates = accepted.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("event_count"),
         F.collect_list("id").alias("event_ids"),
         F.max("message_time").alias("last_message_time"),
     )
+    return updates.drop("window_close")
 
 
 def ledger_job(
@@ -246,10 +263,11 @@ def ledger_job(
     redelivery_horizon: str | None = None,
     name: str = "ledger",
     start: bool = True,
+    state_horizon: str | None = None,
 ):
     """Keep the 10-minute ledger current: each micro-batch writes the revised bill of every key it touched."""
     messages = read_message_stream(spark, source, max_files_per_trigger) if isinstance(source, str) else source
-    updates = ledger_updates(billable_stream(messages, catalog, redelivery_horizon), settings)
+    updates = ledger_updates(billable_stream(messages, catalog, redelivery_horizon), settings, state_horizon)
     revisions = paths.table(f"{settings.table_prefix}_{name}_revisions")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -274,6 +292,7 @@ def billing_job(
     settings: BillingSettings = DEFAULTS,
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str | None = None,
+    state_horizon: str | None = None,
 ) -> dict[str, str]:
     """The live job: quarantine bad lines, archive every parsed event, keep the 10-minute ledger.
 
@@ -283,7 +302,9 @@ def billing_job(
     args = (max_files_per_trigger, redelivery_horizon)
     quarantine, q_writer = quarantine_job(spark, source, paths, settings, *args, start=False)
     archive, a_writer = archive_job(spark, source, paths, settings, *args, start=False)
-    ledger, l_writer = ledger_job(spark, source, catalog, paths, settings, *args, start=False)
+    ledger, l_writer = ledger_job(
+        spark, source, catalog, paths, settings, *args, start=False, state_horizon=state_horizon
+    )
     run_available(q_writer, a_writer, l_writer)
     return {"quarantine": quarantine, "archive": archive, "ledger": ledger}
 

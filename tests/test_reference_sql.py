@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same, duck_connection
-from metercraft.plans import bills, ingest, lateness, ledger, rates, streams, usage
+from metercraft.plans import bills, ingest, lateness, ledger, rates, stages, streams, usage
 
 CASES = [
     (bills.backfill_bill, bills.WINDOW_BILL_SQL),
@@ -70,6 +70,15 @@ CASES = [
     (streams.monthly_invoice_job, streams.MONTHLY_INVOICE_JOB_SQL),
     (streams.final_bills_stream, streams.FINAL_BILLS_STREAM_SQL),
     (streams.backfill_then_stream, streams.BACKFILL_THEN_STREAM_SQL),
+    (stages.event_time, stages.EVENT_TIME_SQL),
+    (stages.tumbling_window, stages.TUMBLING_WINDOW_SQL),
+    (stages.billing_key, stages.BILLING_KEY_SQL),
+    (stages.group_event_ids, stages.GROUP_EVENT_IDS_SQL),
+    (stages.rate_usage, stages.RATE_USAGE_SQL),
+    (stages.event_archive, stages.EVENT_ARCHIVE_SQL),
+    (stages.append_table, stages.APPEND_TABLE_SQL),
+    (stages.map_columns, stages.MAP_COLUMNS_SQL),
+    (stages.map_window_columns, stages.MAP_WINDOW_COLUMNS_SQL),
 ]
 
 DATASETS = ["sf0.01", "odd"]

@@ -130,3 +130,13 @@ def test_final_bills_wait_for_the_clock(spark, tmp_path):
     emitted = spark.read.parquet(final)
     # Only the 10:00 window has closed (10:20) by the last message time, 10:22.
     assert {r.window_start for r in emitted.collect()} == {minute(0)}
+
+
+def test_bounded_state_ledger_matches_when_horizon_covers_clocks(spark, tmp_path):
+    source = str(tmp_path / "in")
+    paths = J.StreamPaths(str(tmp_path / "tables"), str(tmp_path / "checkpoints"))
+    for i, rows in enumerate(FILES):
+        write_file(spark, source, i, rows)
+    glob = os.path.join(source, "*")
+    revisions = J.ledger_job(spark, glob, catalog(spark), paths, max_files_per_trigger=1, state_horizon="2 hours")
+    assert as_set(J.current_ledger(spark, revisions)) == as_set(batch_ledger(spark, source))
