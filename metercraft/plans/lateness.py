@@ -256,14 +256,16 @@ def ledger_as_of(
     as_of: dt.datetime = DEFAULT_AS_OF,
     settings: BillingSettings = DEFAULTS,
 ) -> DataFrame:
-    """The ledger as it stood at a past instant: accepted events that had arrived by then."""
+    """The ledger as it stood at a past instant: accepted events that had arrived by then.
+
+    The arrival cut applies to the message table itself, so it reaches the
+    Parquet scan as a pushed filter; copies of a message share their time.
+    """
     use_utc(spark)
     t = Tables(spark, data_dir)
     as_of_utc = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    arrived = OB.billable_events(t.messages(), t.catalog()).where(
-        F.col("message_time") < F.lit(as_of_utc.isoformat(sep=" ")).cast("timestamp")
-    )
-    return OB.accepted_window_bill(arrived, settings.lateness_ms, settings)
+    arrived = t.messages().where(F.col("message_time") < F.lit(as_of_utc.isoformat(sep=" ")).cast("timestamp"))
+    return OB.accepted_window_bill(OB.billable_events(arrived, t.catalog()), settings.lateness_ms, settings)
 
 
 LEDGER_AS_OF_SQL = (
