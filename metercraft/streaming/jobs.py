@@ -39,6 +39,13 @@ from metercraft.streaming.source import read_message_stream
 
 LEDGER_KEY = ("window_start", "subscription_id", "event_name", "workflow_name")
 
+# Layout of ledger revision tables: bill columns plus the micro-batch that wrote them.
+REVISION_SCHEMA = (
+    "window_start timestamp, window_end timestamp, billing_cycle string, billing_cycle_id string, "
+    "entity_key string, subscription_id string, event_name string, workflow_name string, "
+    "event_count bigint, cost double, ids string, batch_id int"
+)
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -205,7 +212,7 @@ def current_ledger(
     up_to_batch: int | None = None,
 ) -> DataFrame:
     """The latest revision of every key: one ``max_by`` aggregate over the revision table."""
-    revisions = spark.read.parquet(revisions_path)
+    revisions = spark.read.schema(REVISION_SCHEMA).parquet(revisions_path)
     if up_to_batch is not None:
         revisions = revisions.where(F.col("batch_id") <= up_to_batch)
     value_columns = [c for c in revisions.columns if c not in key and c != "batch_id"]
@@ -352,6 +359,15 @@ def short_window_job(
     return {"ledger": revisions, "export": export}
 
 
+MONTH_EVENT_SCHEMA = (
+    "message_id bigint, id string, subscription_id string, event_name string, workflow_name string, "
+    "event_time timestamp, month_start timestamp, batch_id int"
+)
+INVOICE_SCHEMA = (
+    "billing_cycle string, billing_cycle_id string, subscription_id string, event_name string, "
+    "workflow_name string, event_count bigint, cost double, ids string, month_start timestamp"
+)
+
 SHORT_LEDGER_KEY = ("window_start", "billing_cycle", "subscription_id", "event_name", "workflow_name")
 
 
@@ -383,6 +399,9 @@ def monthly_invoice_job(
             "batch_id", F.lit(batch_id)
         )
         rows = rows.persist()
+        if rows.isEmpty():
+            rows.unpersist()
+            return
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -391,7 +410,7 @@ def monthly_invoice_job(
         )
         touched = rows.select("month_start").distinct()
         rows.unpersist()
-        stored = spark.read.parquet(store).join(touched, on="month_start", how="left_semi")
+        stored = spark.read.schema(MONTH_EVENT_SCHEMA).parquet(store).join(touched, on="month_start", how="left_semi")
         stored = stored.where(F.col("batch_id") <= batch_id)
         invoice = OB.month_bill(stored, settings)
         (
@@ -411,7 +430,7 @@ def monthly_invoice_job(
 
 def read_invoices(spark: SparkSession, invoices_path: str) -> DataFrame:
     """The current invoice table, one row per month and key."""
-    return spark.read.parquet(invoices_path).select(*OB.MONTH_BILL_COLUMNS)
+    return spark.read.schema(INVOICE_SCHEMA).parquet(invoices_path).select(*OB.MONTH_BILL_COLUMNS)
 
 
 # ---------------------------------------------------------------- final bills
@@ -483,7 +502,8 @@ def flush_open_bills(spark: SparkSession, revisions: str, final: str) -> None:
 
 
 def read_final_bills(spark: SparkSession, final: str) -> DataFrame:
-    return spark.read.parquet(final).select(*OB.BILL_COLUMNS)
+    """The bills emitted so far, each key once."""
+    return spark.read.schema(REVISION_SCHEMA).parquet(final).select(*OB.BILL_COLUMNS)
 
 
 # ---------------------------------------------------------------- backfill, then stream
