@@ -210,9 +210,20 @@ def current_ledger(
     revisions_path: str,
     key: tuple[str, ...] = LEDGER_KEY,
     up_to_batch: int | None = None,
+    snapshot_path: str | None = None,
 ) -> DataFrame:
-    """The latest revision of every key: one ``max_by`` aggregate over the revision table."""
+    """The latest revision of every key: one ``max_by`` aggregate over the revision table.
+
+    With a snapshot (written by ``snapshot_ledger``), only revisions newer than
+    the snapshot's last batch are read; partition pruning on ``batch_id``
+    skips the rest, so the read does not grow with the revision history.
+    """
     revisions = spark.read.schema(REVISION_SCHEMA).parquet(revisions_path)
+    if snapshot_path is not None:
+        snapshot = spark.read.schema(REVISION_SCHEMA).parquet(snapshot_path)
+        covered = snapshot.agg(F.max("batch_id")).first()[0]
+        if covered is not None:
+            revisions = revisions.where(F.col("batch_id") > covered).unionByName(snapshot)
     if up_to_batch is not None:
         revisions = revisions.where(F.col("batch_id") <= up_to_batch)
     value_columns = [c for c in revisions.columns if c not in key and c != "batch_id"]
@@ -220,6 +231,33 @@ def current_ledger(
     return latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in value_columns])
 
 
+def snapshot_ledger(
+    spark: SparkSession,
+    revisions_path: str,
+    snapshot_path: str,
+    key: tuple[str, ...] = LEDGER_KEY,
+    previous_snapshot: str | None = None,
+) -> str:
+    """Compact the ledger's revisions into a new snapshot folder; the revisions are only read.
+
+    Every row keeps the batch that wrote it, and the snapshot as a whole
+    covers all batches up to the newest one it contains.
+    """
+    revisions = spark.read.schema(REVISION_SCHEMA).parquet(revisions_path)
+    if previous_snapshot is not None:
+        old = spark.read.schema(REVISION_SCHEMA).parquet(previous_snapshot)
+        covered = old.agg(F.max("batch_id")).first()[0]
+        if covered is not None:
+            revisions = revisions.where(F.col("batch_id") > covered).unionByName(old)
+    value_columns = [c for c in revisions.columns if c not in key]
+    latest = revisions.groupBy(*key).agg(F.max_by(F.struct(*value_columns), F.col("batch_id")).alias("r"))
+    snapshot = latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in value_columns])
+    snapshot.select(*[c.split()[0] for c in REVISION_SCHEMA.split(", ")]).write.mode("errorifexists").parquet(
+        snapshot_path
+    )
+    return snapshot_path
+
+
 def billable_stream(
     messages: DataFrame,
     catalog: DataFrame,

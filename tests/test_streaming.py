@@ -140,3 +140,20 @@ def test_bounded_state_ledger_matches_when_horizon_covers_clocks(spark, tmp_path
     glob = os.path.join(source, "*")
     revisions = J.ledger_job(spark, glob, catalog(spark), paths, max_files_per_trigger=1, state_horizon="2 hours")
     assert as_set(J.current_ledger(spark, revisions)) == as_set(batch_ledger(spark, source))
+
+
+def test_snapshot_then_newer_revisions_equal_full_read(spark, tmp_path):
+    source = str(tmp_path / "in")
+    paths = J.StreamPaths(str(tmp_path / "tables"), str(tmp_path / "checkpoints"))
+    glob = os.path.join(source, "*")
+    for i in (0, 1):
+        write_file(spark, source, i, FILES[i])
+    revisions = J.ledger_job(spark, glob, catalog(spark), paths, max_files_per_trigger=1)
+    snapshot = J.snapshot_ledger(spark, revisions, str(tmp_path / "snapshot"))
+    for i in (2, 3):
+        write_file(spark, source, i, FILES[i])
+    J.ledger_job(spark, glob, catalog(spark), paths, max_files_per_trigger=1)
+    full = as_set(J.current_ledger(spark, revisions))
+    assert as_set(J.current_ledger(spark, revisions, snapshot_path=snapshot)) == full
+    again = J.snapshot_ledger(spark, revisions, str(tmp_path / "snapshot2"), previous_snapshot=snapshot)
+    assert as_set(spark.read.parquet(again)) == full
