@@ -298,6 +298,57 @@ def ledger_updates(events: DataFrame, settings: BillingSettings, state_horizon:
     return updates.drop("window_close")
 
 
+LEDGER_STATE_SCHEMA = "event_count long, event_ids array<string>, last_message_ms long"
+LEDGER_UPDATE_SCHEMA = (
+    "window_start timestamp, window_end timestamp, subscription_id string, event_name string, "
+    "workflow_name string, event_count long, event_ids array<string>, last_message_time timestamp"
+)
+
+
+def ledger_updates_on_message_clock(
+    events: DataFrame, settings: BillingSettings, clock_delay_ms: int = 60 * MINUTE_MS
+) -> DataFrame:
+    """Running per-key aggregate whose state ends when the message clock closes the window.
+
+    The stream's watermark is the latest message time minus ``clock_delay_ms``
+    (which should cover how far messages arrive out of message-time order).
+    Each key keeps its count and ids in Spark's state store with an event-time
+    timeout at its window's end plus lateness; when the watermark passes it,
+    the key's state is dropped, so state holds only windows still open on the
+    message clock, whatever the senders' event clocks say.
+    """
+    import pandas as pd
+
+    accepted = OB.accepted(OB.with_window(events, settings.window_ms), settings.lateness_ms).select(
+        "window_start", "window_end", *OB.KEY_COLUMNS, "id", "message_time"
+    )
+    lateness_ms = settings.lateness_ms
+    columns = ["window_start", "window_end", *OB.KEY_COLUMNS]
+
+    def accumulate(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        count, ids, last_ms = state.get if state.exists else (0, [], None)
+        ids = list(ids)
+        for batch in batches:
+            count += len(batch)
+            ids.extend(batch["id"].tolist())
+            newest = int(batch["message_time"].max().value // 1_000_000)
+            last_ms = newest if last_ms is None else max(last_ms, newest)
+        state.update((count, ids, last_ms))
+        window_end_ms = int(pd.Timestamp(key[1]).value // 1_000_000)
+        state.setTimeoutTimestamp(window_end_ms + lateness_ms)
+        row = dict(zip(columns, key))
+        row.update(event_count=count, event_ids=[ids], last_message_time=pd.Timestamp(last_ms, unit="ms"))
+        yield pd.DataFrame({k: [v] if k != "event_ids" else v for k, v in row.items()})
+
+    watermarked = accepted.withWatermark("message_time", f"{clock_delay_ms // 1000} seconds")
+    return watermarked.groupBy(*columns).applyInPandasWithState(
+        accumulate, LEDGER_UPDATE_SCHEMA, LEDGER_STATE_SCHEMA, "update", "EventTimeTimeout"
+    )
+
+
 def ledger_job(
     spark: SparkSession,
     source: str | DataFrame,
@@ -309,10 +360,15 @@ def ledger_job(
     name: str = "ledger",
     start: bool = True,
     state_horizon: str | None = None,
+    message_clock_delay_ms: int | None = None,
 ):
     """Keep the 10-minute ledger current: each micro-batch writes the revised bill of every key it touched."""
     messages = read_message_stream(spark, source, max_files_per_trigger) if isinstance(source, str) else source
-    updates = ledger_updates(billable_stream(messages, catalog, redelivery_horizon), settings, state_horizon)
+    events = billable_stream(messages, catalog, redelivery_horizon)
+    if message_clock_delay_ms is not None:
+        updates = ledger_updates_on_message_clock(events, settings, message_clock_delay_ms)
+    else:
+        updates = ledger_updates(events, settings, state_horizon)
     revisions = paths.table(f"{settings.table_prefix}_{name}_revisions")
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -157,3 +157,34 @@ def test_snapshot_then_newer_revisions_equal_full_read(spark, tmp_path):
     assert as_set(J.current_ledger(spark, revisions, snapshot_path=snapshot)) == full
     again = J.snapshot_ledger(spark, revisions, str(tmp_path / "snapshot2"), previous_snapshot=snapshot)
     assert as_set(spark.read.parquet(again)) == full
+
+
+def test_message_clock_state_ledger(spark, tmp_path):
+    source = str(tmp_path / "in")
+    paths = J.StreamPaths(str(tmp_path / "tables"), str(tmp_path / "checkpoints"))
+    for i, rows in enumerate(FILES):
+        write_file(spark, source, i, rows)
+    glob = os.path.join(source, "*")
+    revisions = J.ledger_job(
+        spark, glob, catalog(spark), paths, max_files_per_trigger=1, message_clock_delay_ms=2 * 60 * 60_000
+    )
+    assert as_set(J.current_ledger(spark, revisions)) == as_set(batch_ledger(spark, source))
+
+
+def test_message_clock_state_is_evicted(spark, tmp_path):
+    source = str(tmp_path / "in")
+    paths = J.StreamPaths(str(tmp_path / "tables"), str(tmp_path / "checkpoints"))
+    for i, rows in enumerate(FILES):
+        write_file(spark, source, i, rows)
+    glob = os.path.join(source, "*")
+    def run():
+        J.ledger_job(spark, glob, catalog(spark), paths, max_files_per_trigger=1, message_clock_delay_ms=5 * 60_000)
+
+    run()
+    # Timeouts are handled in the next micro-batch: land one more file, at 10:50.
+    write_file(spark, source, 4, [(11, "j", 45, 50)])
+    run()
+    state = spark.read.format("statestore").option("operatorId", 0).load(paths.checkpoint("ledger"))
+    # The clock reached 10:50 less 5 minutes: every window closing by 10:45 is gone,
+    # only the new window (closing at 11:00) is still open.
+    assert sorted(r.key[0] for r in state.collect()) == [minute(40)]
