@@ -394,9 +394,14 @@ def billing_job(
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str | None = None,
     state_horizon: str | None = None,
+    message_clock_delay_ms: int | None = None,
 ) -> dict[str, str]:
     """The live job: quarantine bad lines, archive every parsed event, keep the 10-minute ledger.
 
+    By default the ledger's state keeps every key (exact for any clock);
+    ``state_horizon`` or ``message_clock_delay_ms`` bound it (see
+    ``ledger_updates`` and ``ledger_updates_on_message_clock``).
+
     Three streaming queries share one source definition, each with its own
     checkpoint, so each output resumes independently after a stop.
     """
@@ -404,7 +409,15 @@ def billing_job(
     quarantine, q_writer = quarantine_job(spark, source, paths, settings, *args, start=False)
     archive, a_writer = archive_job(spark, source, paths, settings, *args, start=False)
     ledger, l_writer = ledger_job(
-        spark, source, catalog, paths, settings, *args, start=False, state_horizon=state_horizon
+        spark,
+        source,
+        catalog,
+        paths,
+        settings,
+        *args,
+        start=False,
+        state_horizon=state_horizon,
+        message_clock_delay_ms=message_clock_delay_ms,
     )
     run_available(q_writer, a_writer, l_writer)
     return {"quarantine": quarantine, "archive": archive, "ledger": ledger}
@@ -530,6 +543,53 @@ def read_invoices(spark: SparkSession, invoices_path: str) -> DataFrame:
 # ---------------------------------------------------------------- final bills
 
 
+def final_bill_emissions(
+    events: DataFrame, settings: BillingSettings, clock_delay_ms: int = 60 * MINUTE_MS
+) -> DataFrame:
+    """Bills emitted once, when the message clock closes their window.
+
+    Each key accumulates its count and ids in Spark's state store with an
+    event-time timeout at window end plus lateness, on a watermark of the
+    latest message time less ``clock_delay_ms`` (which should cover how far
+    messages arrive out of message-time order). Nothing is emitted while the
+    window is open; when the timeout fires the final bill is emitted and the
+    state dropped.
+    """
+    import pandas as pd
+
+    accepted = OB.accepted(OB.with_window(events, settings.window_ms), settings.lateness_ms).select(
+        "window_start", "window_end", *OB.KEY_COLUMNS, "id", "message_time"
+    )
+    lateness_ms = settings.lateness_ms
+    columns = ["window_start", "window_end", *OB.KEY_COLUMNS]
+
+    def emit_when_closed(key, batches, state):
+        if state.hasTimedOut:
+            count, ids, last_ms = state.get
+            state.remove()
+            row = dict(zip(columns, key))
+            row.update(event_count=count, last_message_time=pd.Timestamp(last_ms, unit="ms"))
+            out = pd.DataFrame({k: [v] for k, v in row.items()})
+            out["event_ids"] = [list(ids)]
+            yield out
+            return
+        count, ids, last_ms = state.get if state.exists else (0, [], None)
+        ids = list(ids)
+        for batch in batches:
+            count += len(batch)
+            ids.extend(batch["id"].tolist())
+            newest = int(batch["message_time"].max().value // 1_000_000)
+            last_ms = newest if last_ms is None else max(last_ms, newest)
+        state.update((count, ids, last_ms))
+        window_end_ms = int(pd.Timestamp(key[1]).value // 1_000_000)
+        state.setTimeoutTimestamp(window_end_ms + lateness_ms)
+
+    watermarked = accepted.withWatermark("message_time", f"{clock_delay_ms // 1000} seconds")
+    return watermarked.groupBy(*columns).applyInPandasWithState(
+        emit_when_closed, LEDGER_UPDATE_SCHEMA, LEDGER_STATE_SCHEMA, "append", "EventTimeTimeout"
+    )
+
+
 def final_bills_job(
     spark: SparkSession,
     source: str,
@@ -541,58 +601,41 @@ def final_bills_job(
     flush_at_end: bool = True,
     clock_delay_ms: int = 60 * MINUTE_MS,
 ) -> str:
-    """Emit each 10-minute bill once, after its window can no longer change.
-
-    The job keeps the ledger as ``ledger_job`` does and tracks the stream's
-    message clock (the latest message time seen). In each micro-batch it
-    appends, under ``batch_id=N``, the current bill of every key whose window
-    end plus lateness the clock, held back by ``clock_delay_ms``, has passed and
-    that no earlier batch emitted. Messages can be published well after their
-    message time, so the delay keeps a window open until such stragglers
-    have arrived; it should cover the largest publish lag of the senders.
-    When the input has ended (``flush_at_end``), the windows the clock never
-    closed are emitted too.
+    """Emit each 10-minute bill exactly once, after its window can no longer change.
+
+    Micro-batch ``N`` writes the bills whose windows the message clock closed
+    under ``batch_id=N`` (a replay rewrites the same folder). When the input has
+    ended (``flush_at_end``), the windows still open are read from the job's
+    state store and emitted too; only call it so when no more input will come.
     """
     messages = read_message_stream(spark, source, max_files_per_trigger)
-    updates = ledger_updates(billable_stream(messages, catalog, redelivery_horizon), settings)
-    revisions = paths.table(f"{settings.table_prefix}_final_revisions")
-    clock_path = paths.table(f"{settings.table_prefix}_final_clock")
+    emissions = final_bill_emissions(billable_stream(messages, catalog, redelivery_horizon), settings, clock_delay_ms)
     final = paths.table(f"{settings.table_prefix}_FinalBill")
+    checkpoint = paths.checkpoint("final_bills")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_revision(bill_rows(batch, settings), revisions, batch_id)
-        clock = batch.agg(F.max("last_message_time").alias("clock"))
-        write_revision(clock, clock_path, batch_id)
-        now = spark.read.parquet(clock_path).where(F.col("batch_id") <= batch_id).agg(F.max("clock")).first()[0]
-        if now is None:
-            return
-        now_lit = F.lit(now.isoformat(sep=" ")).cast("timestamp")
-        ledger = current_ledger(spark, revisions, up_to_batch=batch_id)
-        closing = ledger.where(TC.plus_ms(F.col("window_end"), settings.lateness_ms + clock_delay_ms) <= now_lit)
-        previous = read_if_exists(spark, final)
-        if previous is not None:
-            done = previous.where(F.col("batch_id") < batch_id).select(*LEDGER_KEY)
-            closing = closing.join(done, on=list(LEDGER_KEY), how="left_anti")
-        write_revision(closing.select(*OB.BILL_COLUMNS), final, batch_id)
+        write_revision(bill_rows(batch, settings), final, batch_id)
 
-    run_available(
-        updates.writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", paths.checkpoint("final_bills"))
-    )
+    run_available(emissions.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint))
     if flush_at_end:
-        flush_open_bills(spark, revisions, final)
+        flush_open_bills(spark, checkpoint, final, settings)
     return final
 
 
-def flush_open_bills(spark: SparkSession, revisions: str, final: str) -> None:
-    """Emit, once, the bills of windows the stream's clock never closed (call when input has ended)."""
-    ledger = current_ledger(spark, revisions)
-    done = read_if_exists(spark, final)
-    open_bills = ledger
-    if done is not None:
-        open_bills = ledger.join(done.select(*LEDGER_KEY), on=list(LEDGER_KEY), how="left_anti")
-    open_bills.select(*OB.BILL_COLUMNS).write.mode("overwrite").parquet(f"{final}/batch_id=2147483647")
+def flush_open_bills(spark: SparkSession, checkpoint: str, final: str, settings: BillingSettings = DEFAULTS) -> None:
+    """Emit the bills of windows still open in the job's state (call only when the input has ended)."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    found = operators.where(F.col("operatorName") == "applyInPandasWithState").select("operatorId").first()
+    if found is None:
+        return
+    state = spark.read.format("statestore").option("operatorId", found[0]).load(checkpoint)
+    open_bills = state.select(
+        *[F.col(f"key.{c}").alias(c) for c in ("window_start", "window_end", *OB.KEY_COLUMNS)],
+        F.col("value.groupState.event_count").alias("event_count"),
+        F.col("value.groupState.event_ids").alias("event_ids"),
+    )
+    open_bills = bill_rows(open_bills, settings)
+    open_bills.write.mode("overwrite").parquet(f"{final}/batch_id=2147483647")
 
 
 def read_final_bills(spark: SparkSession, final: str) -> DataFrame:
