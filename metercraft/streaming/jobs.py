@@ -362,7 +362,12 @@ def ledger_job(
     state_horizon: str | None = None,
     message_clock_delay_ms: int | None = None,
 ):
-    """Keep the 10-minute ledger current: each micro-batch writes the revised bill of every key it touched."""
+    """Keep the 10-minute ledger current: each micro-batch writes the revised bill of every key it touched.
+
+    ``source`` is a message folder or glob, or an already-read message stream.
+    State is unbounded by default; ``state_horizon`` bounds it by window close
+    time, ``message_clock_delay_ms`` by the message clock.
+    """
     messages = read_message_stream(spark, source, max_files_per_trigger) if isinstance(source, str) else source
     events = billable_stream(messages, catalog, redelivery_horizon)
     if message_clock_delay_ms is not None:
