@@ -10,6 +10,8 @@ where a result lists ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,17 +72,24 @@ def flag_billable(events: DataFrame, catalog: DataFrame, column: str = "billable
 
 def billable_events(
     messages: DataFrame,
-    catalog: DataFrame,
+    catalog: DataFrame | None,
     keep: tuple[str, ...] = ("message_id", "message_time"),
     columns: tuple[str, ...] = ("id", *KEY_COLUMNS, "timestamp_ms"),
+    predicate: Column | None = None,
 ) -> DataFrame:
     """Billable events with a billable timestamp, one per message, with ``event_time``.
 
-    Filters run before the copies are removed, so only billable rows and the
-    named columns reach the ``message_id`` shuffle.
+    Billable means named billable in the catalog; a ``predicate`` over the
+    parsed event columns adds to that rule, or replaces it when ``catalog`` is
+    None. Filters run before the copies are removed, so only billable rows and
+    the named columns reach the ``message_id`` shuffle.
     """
     rows = parsed_rows(messages, keep)
-    rows = with_event_time(billable_filter(rows, catalog)).select(*keep, *columns, "event_time")
+    if catalog is not None:
+        rows = billable_filter(rows, catalog)
+    if predicate is not None:
+        rows = rows.where(predicate)
+    rows = with_event_time(rows).select(*keep, *columns, "event_time")
     return one_per_message(rows)
 
 
@@ -120,19 +129,26 @@ def window_bill(
     events: DataFrame,
     settings: BillingSettings = DEFAULTS,
     with_ids: bool = True,
+    cycle_rule: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Bill events per event-time window, subscription, event name and workflow.
 
     A window never spans two UTC months (months start at multiples of the
     window length), so the billing month is taken from the window after
-    grouping instead of being computed for every event.
+    grouping instead of being computed for every event. ``cycle_rule`` maps an
+    event's columns to its billing cycle text instead (it receives the event
+    time); the cycle then becomes part of the grouping key.
     """
     windowed = with_window(events, settings.window_ms)
     aggs = [F.count(F.lit(1)).alias("event_count")]
     if with_ids:
         aggs.append(B.collected_ids("id").alias("ids"))
-    grouped = windowed.groupBy("window_start", "window_end", *KEY_COLUMNS).agg(*aggs)
-    grouped = grouped.withColumn("billing_cycle", TC.billing_cycle(F.col("window_start")))
+    if cycle_rule is None:
+        grouped = windowed.groupBy("window_start", "window_end", *KEY_COLUMNS).agg(*aggs)
+        grouped = grouped.withColumn("billing_cycle", TC.billing_cycle(F.col("window_start")))
+    else:
+        windowed = windowed.withColumn("billing_cycle", cycle_rule(F.col("event_time")))
+        grouped = windowed.groupBy("window_start", "window_end", "billing_cycle", *KEY_COLUMNS).agg(*aggs)
     return finish_bill(grouped, settings)
 
 

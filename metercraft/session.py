@@ -15,6 +15,32 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for running the jobs on a cluster at full scale: adaptive execution
+# (partition coalescing and skew splitting), a shuffle partition count sized for
+# large inputs that AQE coalesces down, and the RocksDB state store with
+# changelog checkpointing for the streaming state (deduplication, ledger).
+CLUSTER_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def with_cluster_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply ``CLUSTER_SETTINGS`` to a session builder (state store settings must precede the first query)."""
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC, the zone all billing rules use."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":

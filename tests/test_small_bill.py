@@ -62,3 +62,13 @@ def test_merge_of_disjoint_parts_equals_whole(spark):
     got = {r.entity_key: (sorted(r.ids.split(",")), r.cost) for r in merged.collect()}
     want = {r.entity_key: (sorted(r.ids.split(",")), r.cost) for r in whole.collect()}
     assert got == want
+
+
+def test_predicate_and_cycle_rule_extension_points(spark):
+    at = dt.datetime(2026, 1, 31, 23, 55)
+    lines = [f"{i},StructureStarted,wf,u,{sub},c,{ms(at)}" for i, sub in [("a", "s1"), ("b", "s2"), ("c", "s1")]]
+    df = messages(spark, lines)
+    events = OB.billable_events(df, catalog(spark), predicate=F.col("subscription_id") == "s1")
+    bill = OB.window_bill(events, cycle_rule=lambda t: F.date_format(F.date_add(F.to_date(t), 1), "MM-yyyy"))
+    rows = [(r.subscription_id, r.billing_cycle, r.ids) for r in bill.collect()]
+    assert rows == [("s1", "02-2026", "a,c")]
