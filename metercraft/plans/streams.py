@@ -47,10 +47,7 @@ FROM usage_lines GROUP BY message_id
 def archive_job(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
     """The event archive after streaming the whole message table."""
     _, source, paths = _setup(spark, data_dir, "archive-job")
-    out = J.archive_job(spark, source, paths, settings)
-    return spark.read.parquet(out).select(
-        "Id", "EventName", "WorkflowName", "UserName", "SubscriptionId", "CorrelationId", "Timestamp"
-    )
+    return J.read_archive(spark, J.archive_job(spark, source, paths, settings))
 
 
 ARCHIVE_JOB_SQL = (
@@ -66,8 +63,7 @@ FROM events
 def quarantine_job(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
     """The quarantine table after streaming the whole message table."""
     _, source, paths = _setup(spark, data_dir, "quarantine-job")
-    out = J.quarantine_job(spark, source, paths, settings)
-    return spark.read.parquet(out).select("message_id", "line", "message_time", "reason")
+    return J.read_quarantine(spark, J.quarantine_job(spark, source, paths, settings))
 
 
 QUARANTINE_JOB_SQL = REJECT_LINES_SQL

@@ -175,6 +175,16 @@ def quarantine_job(
     return out
 
 
+def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
+    """The event archive in its declared seven text columns."""
+    return spark.read.parquet(archive_path).select(*[c.name for c in sinks.archive_spec()])
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The quarantine table: message id, original line, message time and cause."""
+    return spark.read.parquet(quarantine_path).select("message_id", "line", "message_time", "reason")
+
+
 def parse_error_total(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """Lifetime parse errors: the rows committed to the quarantine table."""
     return spark.read.parquet(quarantine_path).agg(F.count(F.lit(1)).alias("parse_errors"))
