@@ -93,7 +93,14 @@ class Tables:
         self.data_dir = data_dir
 
     def messages(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "usage_lines")
+        """The message table. An input with fewer partitions than the session's
+        cores (one small file or row group) is spread round-robin so that
+        parsing runs on every core; larger inputs are read as they are."""
+        messages = read_table(self.spark, self.data_dir, "usage_lines")
+        cores = self.spark.sparkContext.defaultParallelism
+        if messages.rdd.getNumPartitions() < cores:
+            return messages.repartition(cores)
+        return messages
 
     def catalog(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "event_catalog")

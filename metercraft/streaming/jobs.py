@@ -530,10 +530,12 @@ def monthly_invoice_job(
             .partitionBy("month_start", "batch_id")
             .parquet(store)
         )
-        touched = rows.select("month_start").distinct()
+        # A micro-batch touches a handful of calendar months; listing them lets
+        # the read below prune every other month's partition.
+        touched = [r[0] for r in rows.select("month_start").distinct().collect()]
         rows.unpersist()
-        stored = spark.read.schema(MONTH_EVENT_SCHEMA).parquet(store).join(touched, on="month_start", how="left_semi")
-        stored = stored.where(F.col("batch_id") <= batch_id)
+        stored = spark.read.schema(MONTH_EVENT_SCHEMA).parquet(store)
+        stored = stored.where(F.col("month_start").isin(touched) & (F.col("batch_id") <= batch_id))
         invoice = OB.month_bill(stored, settings)
         (
             invoice.write.mode("overwrite")
