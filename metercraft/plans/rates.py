@@ -268,3 +268,19 @@ SELECT m.month_start, m.billing_cycle, m.subscription_id, m.event_name, m.workfl
 FROM m LEFT JOIN rates r USING (subscription_id, event_name, workflow_name)
 """
 )
+
+
+def rated_ledger(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
+    """The live ledger (events accepted within the lateness) priced per key from the rate table."""
+    use_utc(spark)
+    t = Tables(spark, data_dir)
+    events = OB.billable_events(t.messages(), t.catalog())
+    ledger = OB.accepted_window_bill(events, settings.lateness_ms, settings).drop("cost")
+    return apply_rates(ledger, current_rates(t.rate_cards()), settings).select(*RATED_BILL_COLUMNS)
+
+
+RATED_LEDGER_SQL = RATED_BILL_SQL.replace(
+    "FROM windowed GROUP BY window_start, subscription_id, event_name, workflow_name",
+    "FROM windowed WHERE message_time < window_end + INTERVAL 10 MINUTE\n"
+    "    GROUP BY window_start, subscription_id, event_name, workflow_name",
+)

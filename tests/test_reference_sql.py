@@ -41,6 +41,7 @@ CASES = [
     (rates.rate_card_check, rates.RATE_CARD_CHECK_SQL),
     (rates.rate_change_delta, rates.RATE_CHANGE_DELTA_SQL),
     (rates.rated_monthly_invoice, rates.RATED_MONTHLY_INVOICE_SQL),
+    (rates.rated_ledger, rates.RATED_LEDGER_SQL),
     (ledger.merge_records, ledger.MERGE_RECORDS_SQL),
     (ledger.stored_ledger_merge_job, ledger.STORED_LEDGER_MERGE_JOB_SQL),
     (ledger.ledger_upsert, ledger.LEDGER_UPSERT_SQL),
