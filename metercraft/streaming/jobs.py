@@ -272,10 +272,20 @@ def billable_stream(
     messages: DataFrame,
     catalog: DataFrame,
     redelivery_horizon: str | None = None,
+    skew_bound_ms: int | None = None,
 ) -> DataFrame:
-    """Billable events with a billable timestamp, one per message, from a message stream."""
+    """Billable events with a billable timestamp, one per message, from a message stream.
+
+    With ``skew_bound_ms``, events whose payload time runs more than the bound
+    ahead of their message time are left out (they stay archived and are listed
+    by the clock-skew quarantine), so one sender with a clock far ahead cannot
+    move a watermark on window close time.
+    """
     rows = OP.parsed_rows(messages, keep=("message_id", "message_time", "publish_time"))
-    rows = OP.with_event_time(OB.billable_filter(rows, catalog)).select(
+    rows = OP.with_event_time(OB.billable_filter(rows, catalog))
+    if skew_bound_ms is not None:
+        rows = rows.where(F.col("event_time") <= TC.plus_ms(F.col("message_time"), skew_bound_ms))
+    rows = rows.select(
         "message_id", "message_time", "publish_time", "id", *OB.KEY_COLUMNS, "timestamp_ms", "event_time"
     )
     return one_per_message_stream(rows, redelivery_horizon)
@@ -371,15 +381,17 @@ def ledger_job(
     start: bool = True,
     state_horizon: str | None = None,
     message_clock_delay_ms: int | None = None,
+    skew_bound_ms: int | None = None,
 ):
     """Keep the 10-minute ledger current: each micro-batch writes the revised bill of every key it touched.
 
     ``source`` is a message folder or glob, or an already-read message stream.
     State is unbounded by default; ``state_horizon`` bounds it by window close
-    time, ``message_clock_delay_ms`` by the message clock.
+    time (pair it with ``skew_bound_ms``), ``message_clock_delay_ms`` by the
+    message clock.
     """
     messages = read_message_stream(spark, source, max_files_per_trigger) if isinstance(source, str) else source
-    events = billable_stream(messages, catalog, redelivery_horizon)
+    events = billable_stream(messages, catalog, redelivery_horizon, skew_bound_ms)
     if message_clock_delay_ms is not None:
         updates = ledger_updates_on_message_clock(events, settings, message_clock_delay_ms)
     else:
@@ -410,6 +422,7 @@ def billing_job(
     redelivery_horizon: str | None = None,
     state_horizon: str | None = None,
     message_clock_delay_ms: int | None = None,
+    skew_bound_ms: int | None = None,
 ) -> dict[str, str]:
     """The live job: quarantine bad lines, archive every parsed event, keep the 10-minute ledger.
 
@@ -433,6 +446,7 @@ def billing_job(
         start=False,
         state_horizon=state_horizon,
         message_clock_delay_ms=message_clock_delay_ms,
+        skew_bound_ms=skew_bound_ms,
     )
     run_available(q_writer, a_writer, l_writer)
     return {"quarantine": quarantine, "archive": archive, "ledger": ledger}

@@ -188,3 +188,15 @@ def test_message_clock_state_is_evicted(spark, tmp_path):
     # The clock reached 10:50 less 5 minutes: every window closing by 10:45 is gone,
     # only the new window (closing at 11:00) is still open.
     assert sorted(r.key[0] for r in state.collect()) == [minute(40)]
+
+
+def test_skew_bound_leaves_out_clocks_far_ahead(spark, tmp_path):
+    source = str(tmp_path / "in")
+    paths = J.StreamPaths(str(tmp_path / "tables"), str(tmp_path / "checkpoints"))
+    # Made-up rows: k's sender clock runs two days ahead of its message time.
+    write_file(spark, source, 0, [(1, "a", 1, 1), (2, "k", 2 * 24 * 60, 2)])
+    glob = os.path.join(source, "*")
+    revisions = J.ledger_job(
+        spark, glob, catalog(spark), paths, state_horizon="1 hour", skew_bound_ms=24 * 60 * 60_000
+    )
+    assert {r.ids for r in J.current_ledger(spark, revisions).collect()} == {"a"}
