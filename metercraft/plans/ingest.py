@@ -250,8 +250,8 @@ def duplicate_event_ids(spark: SparkSession, data_dir: str, settings: BillingSet
     are counted without a separate distinct aggregate.
     """
     t = _tables(spark, data_dir)
-    events = OP.parse_events(t.messages()).where(F.col("id") != "")
-    events = OB.flag_billable(events, t.catalog())
+    rows = OP.parsed_rows(t.messages()).where(F.col("id") != "")
+    events = OB.flag_billable(OP.one_per_message(rows), t.catalog())
     fields = F.struct(*[F.col(c) for c in P.TEXT_FIELDS], F.col("timestamp_ms"))
     chargeable = F.col("billable") & TC.in_billable_range(F.col("timestamp_ms"))
     per_sub = events.groupBy("id", "subscription_id").agg(

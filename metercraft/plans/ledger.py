@@ -368,17 +368,18 @@ FROM w
 def ledger_reconcile(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
     """Reconcile archive, ledger and late drops per subscription and month.
 
-    Three independent aggregates (archived billable events, ledger rows, and
-    dropped events) are joined on subscription and month; ``gap`` must be 0.
+    Three independent aggregates (archive rows of billable events, ledger rows,
+    and dropped events) are joined on subscription and month; ``gap`` must be 0.
+    Each branch filters before removing copies, so only billable rows are
+    shuffled by ``message_id``.
     """
     use_utc(spark)
     t = Tables(spark, data_dir)
-    archive = sinks.archive_rows(OP.parse_events(t.messages()))
-    names = OB.billable_names(t.catalog()).withColumnRenamed("event_name", "EventName")
+    billable_rows = OB.billable_filter(OP.parsed_rows(t.messages()), t.catalog())
+    archive = sinks.archive_rows(OP.one_per_message(billable_rows))
     ts = F.col("Timestamp").cast("bigint")
     archived = (
-        archive.join(names, on="EventName", how="left_semi")
-        .where(TC.in_billable_range(ts))
+        archive.where(TC.in_billable_range(ts))
         .select(F.col("SubscriptionId").alias("subscription_id"), TC.billing_cycle(F.timestamp_millis(ts)).alias("billing_cycle"))
         .groupBy("subscription_id", "billing_cycle")
         .agg(F.count(F.lit(1)).alias("archived_billable"))
