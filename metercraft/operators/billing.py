@@ -193,9 +193,18 @@ def month_bill(events: DataFrame, settings: BillingSettings = DEFAULTS, with_ids
     return out.select(*[c for c in MONTH_BILL_COLUMNS if c in out.columns])
 
 
-def accepted(events: DataFrame, lateness_ms: int) -> DataFrame:
-    """Events whose message time is before their window's end plus the lateness."""
-    return events.where(F.col("message_time") < TC.plus_ms(F.col("window_end"), lateness_ms))
+def accepted(events: DataFrame, lateness_ms: int, metric: str | None = None) -> DataFrame:
+    """Events whose message time is before their window's end plus the lateness.
+
+    With ``metric``, the counts of accepted and too-late events are reported as
+    an observed metric of that name (per micro-batch on a stream).
+    """
+    on_time = F.col("message_time") < TC.plus_ms(F.col("window_end"), lateness_ms)
+    if metric is not None:
+        events = events.observe(
+            metric, F.count_if(on_time).alias("accepted"), F.count_if(~on_time).alias("dropped_late")
+        )
+    return events.where(on_time)
 
 
 def accepted_window_bill(
