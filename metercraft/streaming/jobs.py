@@ -304,7 +304,8 @@ def ledger_updates(events: DataFrame, settings: BillingSettings, state_horizon:
     must exceed the largest lead of a sender's clock plus the lateness, so pair
     it with the clock-skew quarantine bound.
     """
-    accepted = OB.accepted(OB.with_window(events, settings.window_ms), settings.lateness_ms, metric="lateness")
+    windowed = OB.with_window(events, settings.window_ms)
+    accepted = OB.accepted(windowed, settings.lateness_ms, metric="lateness")
     keys = ["window_start", "window_end", *OB.KEY_COLUMNS]
     if state_horizon is not None:
         close = TC.plus_ms(F.col("window_end"), settings.lateness_ms)
@@ -339,7 +340,8 @@ def ledger_updates_on_message_clock(
     """
     import pandas as pd
 
-    accepted = OB.accepted(OB.with_window(events, settings.window_ms), settings.lateness_ms, metric="lateness").select(
+    windowed = OB.with_window(events, settings.window_ms)
+    accepted = OB.accepted(windowed, settings.lateness_ms, metric="lateness").select(
         "window_start", "window_end", *OB.KEY_COLUMNS, "id", "message_time"
     )
     lateness_ms = settings.lateness_ms
@@ -588,7 +590,8 @@ def final_bill_emissions(
     """
     import pandas as pd
 
-    accepted = OB.accepted(OB.with_window(events, settings.window_ms), settings.lateness_ms, metric="lateness").select(
+    windowed = OB.with_window(events, settings.window_ms)
+    accepted = OB.accepted(windowed, settings.lateness_ms, metric="lateness").select(
         "window_start", "window_end", *OB.KEY_COLUMNS, "id", "message_time"
     )
     lateness_ms = settings.lateness_ms
