@@ -61,9 +61,14 @@ class StreamPaths:
         return os.path.join(self.checkpoints, name)
 
 
-def run_available(*writers: DataStreamWriter) -> None:
-    """Run queries side by side over all input available now, then stop; failures are raised."""
-    running = [w.trigger(availableNow=True).start() for w in writers]
+def run_available(*writers: DataStreamWriter, trigger: dict | None = None) -> None:
+    """Run queries side by side, then stop; failures are raised.
+
+    The default trigger processes all input available now and stops. A live
+    deployment passes e.g. ``{"processingTime": "2 minutes"}`` (the early
+    firing delay of the bills), and the call then runs until the queries stop.
+    """
+    running = [w.trigger(**(trigger or {"availableNow": True})).start() for w in writers]
     errors = []
     for query in running:
         try:
@@ -97,6 +102,7 @@ def ingest_stream_job(
     paths: StreamPaths,
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str | None = None,
+    trigger: dict | None = None,
 ) -> str:
     """Stream raw lines, one per message, stamped with their message time, into an append table."""
     messages = read_message_stream(spark, source, max_files_per_trigger)
@@ -106,7 +112,8 @@ def ingest_stream_job(
         distinct.writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", paths.checkpoint("messages"))
-        .outputMode("append")
+        .outputMode("append"),
+        trigger=trigger,
     )
     return out
 
@@ -119,6 +126,7 @@ def archive_job(
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str | None = None,
     start: bool = True,
+    trigger: dict | None = None,
 ):
     """Archive every parsed event, billable or not, as seven text columns."""
     messages = read_message_stream(spark, source, max_files_per_trigger)
@@ -134,7 +142,7 @@ def archive_job(
     )
     if not start:
         return out, writer
-    run_available(writer)
+    run_available(writer, trigger=trigger)
     return out
 
 
@@ -149,6 +157,7 @@ def quarantine_job(
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str | None = None,
     start: bool = True,
+    trigger: dict | None = None,
 ):
     """Append every malformed line with its cause to the quarantine table; never stops on bad input.
 
@@ -171,7 +180,7 @@ def quarantine_job(
     )
     if not start:
         return out, writer
-    run_available(writer)
+    run_available(writer, trigger=trigger)
     return out
 
 
@@ -384,6 +393,7 @@ def ledger_job(
     state_horizon: str | None = None,
     message_clock_delay_ms: int | None = None,
     skew_bound_ms: int | None = None,
+    trigger: dict | None = None,
 ):
     """Keep the 10-minute ledger current: each micro-batch writes the revised bill of every key it touched.
 
@@ -410,7 +420,7 @@ def ledger_job(
     )
     if not start:
         return revisions, writer
-    run_available(writer)
+    run_available(writer, trigger=trigger)
     return revisions
 
 
@@ -425,6 +435,7 @@ def billing_job(
     state_horizon: str | None = None,
     message_clock_delay_ms: int | None = None,
     skew_bound_ms: int | None = None,
+    trigger: dict | None = None,
 ) -> dict[str, str]:
     """The live job: quarantine bad lines, archive every parsed event, keep the 10-minute ledger.
 
@@ -450,7 +461,7 @@ def billing_job(
         message_clock_delay_ms=message_clock_delay_ms,
         skew_bound_ms=skew_bound_ms,
     )
-    run_available(q_writer, a_writer, l_writer)
+    run_available(q_writer, a_writer, l_writer, trigger=trigger)
     return {"quarantine": quarantine, "archive": archive, "ledger": ledger}
 
 
@@ -461,6 +472,7 @@ def short_window_job(
     settings: BillingSettings = DEFAULTS,
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str | None = None,
+    trigger: dict | None = None,
 ) -> dict[str, str]:
     """Bill every parsed event in 2-minute windows of message time.
 
@@ -492,7 +504,8 @@ def short_window_job(
     run_available(
         updates.writeStream.outputMode("update")
         .foreachBatch(publish)
-        .option("checkpointLocation", paths.checkpoint("short_ledger"))
+        .option("checkpointLocation", paths.checkpoint("short_ledger")),
+        trigger=trigger,
     )
     return {"ledger": revisions, "export": export}
 
@@ -517,6 +530,7 @@ def monthly_invoice_job(
     settings: BillingSettings = DEFAULTS,
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str | None = None,
+    trigger: dict | None = None,
 ) -> str:
     """Calendar-month invoices from the stream, closed a lateness after month end.
 
@@ -563,7 +577,8 @@ def monthly_invoice_job(
     run_available(
         accepted.writeStream.outputMode("append")
         .foreachBatch(publish)
-        .option("checkpointLocation", paths.checkpoint("monthly_invoice"))
+        .option("checkpointLocation", paths.checkpoint("monthly_invoice")),
+        trigger=trigger,
     )
     return invoices
 
@@ -634,6 +649,7 @@ def final_bills_job(
     redelivery_horizon: str | None = None,
     flush_at_end: bool = True,
     clock_delay_ms: int = 60 * MINUTE_MS,
+    trigger: dict | None = None,
 ) -> str:
     """Emit each 10-minute bill exactly once, after its window can no longer change.
 
@@ -650,7 +666,10 @@ def final_bills_job(
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_revision(bill_rows(batch, settings), final, batch_id)
 
-    run_available(emissions.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint))
+    run_available(
+        emissions.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint),
+        trigger=trigger,
+    )
     if flush_at_end:
         flush_open_bills(spark, checkpoint, final, settings)
     return final
@@ -711,6 +730,7 @@ def backfill_then_stream_job(
     cutoff: dt.datetime,
     settings: BillingSettings = DEFAULTS,
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Bill messages published before ``cutoff`` in batch, then continue the same ledger on the stream.
 
@@ -727,5 +747,5 @@ def backfill_then_stream_job(
     seen = history.select("message_id").distinct()
     live = read_message_stream(spark, source, max_files_per_trigger).where(F.col("publish_time") >= cutoff_lit)
     live = live.join(seen, on="message_id", how="left_anti")
-    revisions = ledger_job(spark, live, catalog, paths, settings, name="ledger_after_cutoff")
+    revisions = ledger_job(spark, live, catalog, paths, settings, name="ledger_after_cutoff", trigger=trigger)
     return merge_ledgers(spark.read.parquet(base_path), current_ledger(spark, revisions), settings)
