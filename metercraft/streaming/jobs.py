@@ -61,14 +61,27 @@ class StreamPaths:
         return os.path.join(self.checkpoints, name)
 
 
-def run_available(*writers: DataStreamWriter, trigger: dict | None = None) -> None:
+def run_available(
+    *writers: DataStreamWriter, trigger: dict | None = None, state_partitions: int | None = None
+) -> None:
     """Run queries side by side, then stop; failures are raised.
 
     The default trigger processes all input available now and stops. A live
     deployment passes e.g. ``{"processingTime": "2 minutes"}`` (the early
     firing delay of the bills), and the call then runs until the queries stop.
+    ``state_partitions`` sets the shuffle partitions a new checkpoint's state
+    is split into (fixed for the checkpoint's life); the session's setting is
+    restored once the queries have started.
     """
-    running = [w.trigger(**(trigger or {"availableNow": True})).start() for w in writers]
+    conf = SparkSession.getActiveSession().conf if state_partitions else None
+    previous = conf.get("spark.sql.shuffle.partitions") if conf else None
+    if conf:
+        conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        running = [w.trigger(**(trigger or {"availableNow": True})).start() for w in writers]
+    finally:
+        if conf:
+            conf.set("spark.sql.shuffle.partitions", previous)
     errors = []
     for query in running:
         try:
@@ -103,6 +116,7 @@ def ingest_stream_job(
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str | None = None,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> str:
     """Stream raw lines, one per message, stamped with their message time, into an append table."""
     messages = read_message_stream(spark, source, max_files_per_trigger)
@@ -114,6 +128,7 @@ def ingest_stream_job(
         .option("checkpointLocation", paths.checkpoint("messages"))
         .outputMode("append"),
         trigger=trigger,
+        state_partitions=state_partitions,
     )
     return out
 
@@ -127,6 +142,7 @@ def archive_job(
     redelivery_horizon: str | None = None,
     start: bool = True,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ):
     """Archive every parsed event, billable or not, as seven text columns."""
     messages = read_message_stream(spark, source, max_files_per_trigger)
@@ -142,7 +158,7 @@ def archive_job(
     )
     if not start:
         return out, writer
-    run_available(writer, trigger=trigger)
+    run_available(writer, trigger=trigger, state_partitions=state_partitions)
     return out
 
 
@@ -158,6 +174,7 @@ def quarantine_job(
     redelivery_horizon: str | None = None,
     start: bool = True,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ):
     """Append every malformed line with its cause to the quarantine table; never stops on bad input.
 
@@ -180,7 +197,7 @@ def quarantine_job(
     )
     if not start:
         return out, writer
-    run_available(writer, trigger=trigger)
+    run_available(writer, trigger=trigger, state_partitions=state_partitions)
     return out
 
 
@@ -394,6 +411,7 @@ def ledger_job(
     message_clock_delay_ms: int | None = None,
     skew_bound_ms: int | None = None,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ):
     """Keep the 10-minute ledger current: each micro-batch writes the revised bill of every key it touched.
 
@@ -420,7 +438,7 @@ def ledger_job(
     )
     if not start:
         return revisions, writer
-    run_available(writer, trigger=trigger)
+    run_available(writer, trigger=trigger, state_partitions=state_partitions)
     return revisions
 
 
@@ -436,6 +454,7 @@ def billing_job(
     message_clock_delay_ms: int | None = None,
     skew_bound_ms: int | None = None,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> dict[str, str]:
     """The live job: quarantine bad lines, archive every parsed event, keep the 10-minute ledger.
 
@@ -461,7 +480,7 @@ def billing_job(
         message_clock_delay_ms=message_clock_delay_ms,
         skew_bound_ms=skew_bound_ms,
     )
-    run_available(q_writer, a_writer, l_writer, trigger=trigger)
+    run_available(q_writer, a_writer, l_writer, trigger=trigger, state_partitions=state_partitions)
     return {"quarantine": quarantine, "archive": archive, "ledger": ledger}
 
 
@@ -473,6 +492,7 @@ def short_window_job(
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str | None = None,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> dict[str, str]:
     """Bill every parsed event in 2-minute windows of message time.
 
@@ -506,6 +526,7 @@ def short_window_job(
         .foreachBatch(publish)
         .option("checkpointLocation", paths.checkpoint("short_ledger")),
         trigger=trigger,
+        state_partitions=state_partitions,
     )
     return {"ledger": revisions, "export": export}
 
@@ -531,6 +552,7 @@ def monthly_invoice_job(
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str | None = None,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> str:
     """Calendar-month invoices from the stream, closed a lateness after month end.
 
@@ -579,6 +601,7 @@ def monthly_invoice_job(
         .foreachBatch(publish)
         .option("checkpointLocation", paths.checkpoint("monthly_invoice")),
         trigger=trigger,
+        state_partitions=state_partitions,
     )
     return invoices
 
@@ -650,6 +673,7 @@ def final_bills_job(
     flush_at_end: bool = True,
     clock_delay_ms: int = 60 * MINUTE_MS,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> str:
     """Emit each 10-minute bill exactly once, after its window can no longer change.
 
@@ -669,6 +693,7 @@ def final_bills_job(
     run_available(
         emissions.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint),
         trigger=trigger,
+        state_partitions=state_partitions,
     )
     if flush_at_end:
         flush_open_bills(spark, checkpoint, final, settings)
@@ -731,6 +756,7 @@ def backfill_then_stream_job(
     settings: BillingSettings = DEFAULTS,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Bill messages published before ``cutoff`` in batch, then continue the same ledger on the stream.
 
@@ -747,5 +773,8 @@ def backfill_then_stream_job(
     seen = history.select("message_id").distinct()
     live = read_message_stream(spark, source, max_files_per_trigger).where(F.col("publish_time") >= cutoff_lit)
     live = live.join(seen, on="message_id", how="left_anti")
-    revisions = ledger_job(spark, live, catalog, paths, settings, name="ledger_after_cutoff", trigger=trigger)
+    revisions = ledger_job(
+        spark, live, catalog, paths, settings, name="ledger_after_cutoff", trigger=trigger,
+        state_partitions=state_partitions,
+    )
     return merge_ledgers(spark.read.parquet(base_path), current_ledger(spark, revisions), settings)
