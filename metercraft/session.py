@@ -81,14 +81,16 @@ def local_path(path: str) -> str:
     return os.path.normpath(path)
 
 
-def partitions_for(spark: SparkSession, path: str, bytes_per_partition: int = 128 * 1024 * 1024) -> int:
-    """A shuffle partition count for data stored at ``path``: about one partition per
-    ``bytes_per_partition`` of files, and at least one per core of the session."""
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files at ``path`` (a folder, file or glob)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    size = 0
-    for status in fs.globStatus(hadoop_path) or []:
-        size += fs.getContentSummary(status.getPath()).getLength()
-    by_size = -(-size // bytes_per_partition)
+    return sum(fs.getContentSummary(status.getPath()).getLength() for status in fs.globStatus(hadoop_path) or [])
+
+
+def partitions_for(spark: SparkSession, path: str, bytes_per_partition: int = 128 * 1024 * 1024) -> int:
+    """A shuffle partition count for data stored at ``path``: about one partition per
+    ``bytes_per_partition`` of files, and at least one per core of the session."""
+    by_size = -(-stored_bytes(spark, path) // bytes_per_partition)
     return max(int(by_size), spark.sparkContext.defaultParallelism)

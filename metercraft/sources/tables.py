@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from metercraft.session import stored_bytes
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("message_id", T.LongType()),
@@ -66,6 +68,9 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 
+# Inputs below this size may be spread over all cores before parsing.
+SPREAD_LIMIT_BYTES = 1024 * 1024 * 1024
+
 SCHEMAS = {
     "usage_lines": MESSAGE_SCHEMA,
     "event_catalog": CATALOG_SCHEMA,
@@ -93,12 +98,14 @@ class Tables:
         self.data_dir = data_dir
 
     def messages(self) -> DataFrame:
-        """The message table. An input with fewer partitions than the session's
-        cores (one small file or row group) is spread round-robin so that
-        parsing runs on every core; larger inputs are read as they are."""
+        """The message table. A small input (under ``SPREAD_LIMIT_BYTES``) with
+        fewer partitions than the session's cores, such as one file with one row
+        group, is spread round-robin so that parsing runs on every core; anything
+        larger is read as it is, split by the scan."""
         messages = read_table(self.spark, self.data_dir, "usage_lines")
         cores = self.spark.sparkContext.defaultParallelism
-        if messages.rdd.getNumPartitions() < cores:
+        path = table_path(self.data_dir, "usage_lines")
+        if messages.rdd.getNumPartitions() < cores and stored_bytes(self.spark, path) < SPREAD_LIMIT_BYTES:
             return messages.repartition(cores)
         return messages
 
