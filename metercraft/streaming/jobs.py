@@ -755,14 +755,19 @@ def backfill_then_stream_job(
     cutoff: dt.datetime,
     settings: BillingSettings = DEFAULTS,
     max_files_per_trigger: int | None = None,
+    guard_overlap: bool = True,
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Bill messages published before ``cutoff`` in batch, then continue the same ledger on the stream.
 
     The stream starts at the first message published at or after the cutoff
-    and skips any message id already billed in batch. The returned ledger
-    merges the batch ledger with the stream's ledger key by key.
+    and, with ``guard_overlap``, skips any message id already billed in batch
+    (a stream-static anti join against the history's ids, read again in every
+    micro-batch). Copies of a message share their publish time, so for input
+    that keeps that rule the guard can be turned off on very large histories.
+    The returned ledger merges the batch ledger with the stream's ledger key
+    by key.
     """
     cutoff_lit = F.lit(cutoff.astimezone(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp")
     history = messages_table.where(F.col("publish_time") < cutoff_lit)
@@ -770,9 +775,10 @@ def backfill_then_stream_job(
     base = OB.accepted_window_bill(base_events, settings.lateness_ms, settings)
     base_path = paths.table(f"{settings.table_prefix}_ledger_base")
     base.write.mode("overwrite").parquet(base_path)
-    seen = history.select("message_id").distinct()
     live = read_message_stream(spark, source, max_files_per_trigger).where(F.col("publish_time") >= cutoff_lit)
-    live = live.join(seen, on="message_id", how="left_anti")
+    if guard_overlap:
+        seen = history.select("message_id").distinct()
+        live = live.join(seen, on="message_id", how="left_anti")
     revisions = ledger_job(
         spark, live, catalog, paths, settings, name="ledger_after_cutoff", trigger=trigger,
         state_partitions=state_partitions,
