@@ -1,0 +1 @@
+"""Column expressions: line parsing, time and window arithmetic, billing values."""

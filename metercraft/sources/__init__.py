@@ -1,0 +1 @@
+"""Input tables with declared schemas and output table layouts."""

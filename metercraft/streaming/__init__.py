@@ -1,0 +1 @@
+"""The message stream and the Structured Streaming jobs."""
