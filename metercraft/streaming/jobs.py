@@ -24,7 +24,6 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -233,14 +232,6 @@ def write_revision(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet table, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def current_ledger(
     spark: SparkSession,
     revisions_path: str,
