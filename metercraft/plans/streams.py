@@ -131,3 +131,12 @@ def backfill_then_stream(
 
 
 BACKFILL_THEN_STREAM_SQL = LIVE_LEDGER_SQL
+
+
+def approx_active_users_stream(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
+    """Approximate monthly active users per subscription, kept up to date by the stream."""
+    _, source, paths = _setup(spark, data_dir, "user-sketches")
+    sketches = J.active_user_sketch_job(
+        spark, source, paths, settings, state_partitions=_state_partitions(spark, source)
+    )
+    return J.active_user_estimates(spark, sketches)

@@ -602,6 +602,66 @@ def read_invoices(spark: SparkSession, invoices_path: str) -> DataFrame:
     return spark.read.schema(INVOICE_SCHEMA).parquet(invoices_path).select(*OB.MONTH_BILL_COLUMNS)
 
 
+USER_SKETCH_KEY = ("subscription_id", "billing_cycle")
+USER_SKETCH_SCHEMA = "subscription_id string, billing_cycle string, users_sketch binary, events bigint, batch_id int"
+
+
+def active_user_sketch_job(
+    spark: SparkSession,
+    source: str,
+    paths: StreamPaths,
+    settings: BillingSettings = DEFAULTS,
+    max_files_per_trigger: int | None = None,
+    redelivery_horizon: str | None = None,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> str:
+    """Keep a distinct-user sketch and an event count per subscription and month, updated every micro-batch.
+
+    The sketches are HyperLogLog aggregation buffers in Spark's streaming
+    state, so a batch costs work proportional to its own events; each
+    micro-batch writes the revised sketches of the keys it touched.
+    """
+    from metercraft.plans.usage import USER_SKETCH_LG_K
+
+    messages = read_message_stream(spark, source, max_files_per_trigger)
+    rows = OP.with_event_time(OP.parsed_rows(messages, keep=("message_id", "publish_time")))
+    events = one_per_message_stream(
+        rows.select("message_id", "publish_time", "subscription_id", "user_name", "event_time"), redelivery_horizon
+    )
+    monthly = events.withColumn("billing_cycle", TC.billing_cycle(F.col("event_time")))
+    updates = monthly.groupBy(*USER_SKETCH_KEY).agg(
+        F.hll_sketch_agg(F.concat(F.lit("u"), F.col("user_name")), USER_SKETCH_LG_K).alias("users_sketch"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    sketches = paths.table(f"{settings.table_prefix}_user_sketches")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_revision(batch, sketches, batch_id)
+
+    run_available(
+        updates.writeStream.outputMode("update")
+        .foreachBatch(publish)
+        .option("checkpointLocation", paths.checkpoint("user_sketches")),
+        trigger=trigger,
+        state_partitions=state_partitions,
+    )
+    return sketches
+
+
+def active_user_estimates(spark: SparkSession, sketches_path: str) -> DataFrame:
+    """Current distinct-user estimates and event counts from the latest sketch of every key."""
+    revisions = spark.read.schema(USER_SKETCH_SCHEMA).parquet(sketches_path)
+    latest = revisions.groupBy(*USER_SKETCH_KEY).agg(
+        F.max_by(F.struct("users_sketch", "events"), F.col("batch_id")).alias("r")
+    )
+    return latest.select(
+        *USER_SKETCH_KEY,
+        F.hll_sketch_estimate("r.users_sketch").alias("users_estimate"),
+        F.col("r.events").alias("events"),
+    )
+
+
 # ---------------------------------------------------------------- final bills
 
 

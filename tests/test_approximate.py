@@ -6,15 +6,16 @@ import os
 import pytest
 
 from compare import duck_connection
-from metercraft.plans import usage
+from metercraft.plans import streams, usage
 from metercraft.plans.parsed_sql import PARSED_MESSAGES_CTE
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_active_user_estimates(spark, data_root, dataset):
+@pytest.mark.parametrize("estimator", [usage.approx_active_users, streams.approx_active_users_stream])
+def test_active_user_estimates(spark, data_root, dataset, estimator):
     data_dir = os.path.join(data_root, dataset)
     exact = {(r[0], r[1]): (r[2], r[3]) for r in usage.active_users(spark, data_dir).collect()}
-    approx = {(r[0], r[1]): (r[2], r[3]) for r in usage.approx_active_users(spark, data_dir).collect()}
+    approx = {(r[0], r[1]): (r[2], r[3]) for r in estimator(spark, data_dir).collect()}
     assert exact.keys() == approx.keys()
     errors = []
     for key, (users, events) in exact.items():
