@@ -72,3 +72,17 @@ def test_predicate_and_cycle_rule_extension_points(spark):
     bill = OB.window_bill(events, cycle_rule=lambda t: F.date_format(F.date_add(F.to_date(t), 1), "MM-yyyy"))
     rows = [(r.subscription_id, r.billing_cycle, r.ids) for r in bill.collect()]
     assert rows == [("s1", "02-2026", "a,c")]
+
+
+def test_zoned_bill_splits_a_window_across_local_months(spark):
+    # 18:12 and 18:17 UTC on 31 January fall in one UTC window but on both sides of
+    # midnight in a zone 5 hours 45 minutes ahead of UTC.
+    times = [dt.datetime(2026, 1, 31, 18, 12), dt.datetime(2026, 1, 31, 18, 17)]
+    lines = [f"{i},StructureStarted,wf,u,s1,c,{ms(at)}" for i, at in zip("ab", times)]
+    df = messages(spark, lines, times=times)
+    bill = OB.zoned_window_bill(OB.billable_events(df, catalog(spark)), "Asia/Kathmandu")
+    rows = sorted((r.billing_cycle, r.billing_cycle_id, r.ids) for r in bill.collect())
+    assert rows == [
+        ("01-2026", "2026-01-31 23:55:00.00001-2026", "a"),
+        ("02-2026", "2026-01-31 23:55:00.00002-2026", "b"),
+    ]
