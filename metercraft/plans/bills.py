@@ -231,3 +231,31 @@ SELECT subscription_id, billing_cycle,
 FROM pw GROUP BY subscription_id, billing_cycle
 """
 )
+
+
+def invoice_line_ids(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
+    """The event ids behind each monthly invoice line, one row per billed message.
+
+    The normalized companion of ``monthly_invoice``: a busy key's month of ids
+    is spread over many rows (and tasks) instead of one list, and the rows can
+    be written partitioned by month.
+    """
+    events = _billable(spark, data_dir).withColumn("month_start", TC.month_start(F.col("event_time")))
+    return events.select(
+        "month_start",
+        TC.billing_cycle(F.col("month_start")).alias("billing_cycle"),
+        *OB.KEY_COLUMNS,
+        "message_id",
+        "id",
+        "event_time",
+    )
+
+
+INVOICE_LINE_IDS_SQL = (
+    PARSED_MESSAGES_CTE
+    + r"""
+SELECT date_trunc('month', event_time) AS month_start, strftime(date_trunc('month', event_time), '%m-%Y') AS billing_cycle,
+       subscription_id, event_name, workflow_name, message_id, id, event_time
+FROM billable
+"""
+)

@@ -335,3 +335,51 @@ LEDGER_COMPACTION_SQL = (
     + LIVE_LEDGER_SQL
     + ")"
 )
+
+
+def bills_revised_after(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    settings: BillingSettings = DEFAULTS,
+) -> DataFrame:
+    """Bills that changed after an instant: the ledger as of then against the final ledger.
+
+    One row per key whose final bill differs from its bill as of ``as_of``
+    (or that had none then): late events accepted after an invoice run.
+    """
+    before = ledger_as_of(spark, data_dir, as_of, settings).select(
+        *BILL_KEY, F.col("event_count").alias("count_then"), F.col("cost").alias("cost_then")
+    )
+    final = live_ledger(spark, data_dir, settings).select(
+        *BILL_KEY, "entity_key", F.col("event_count").alias("count_final"), F.col("cost").alias("cost_final")
+    )
+    joined = final.join(before, on=list(BILL_KEY), how="left")
+    then = F.coalesce(F.col("count_then"), F.lit(0))
+    return joined.where(F.col("count_final") != then).select(
+        *BILL_KEY,
+        "entity_key",
+        "count_then",
+        "count_final",
+        (F.col("count_final") - then).alias("added_events"),
+        "cost_then",
+        "cost_final",
+    )
+
+
+BILLS_REVISED_AFTER_SQL = (
+    "WITH final AS ("
+    + LIVE_LEDGER_SQL
+    + "), then_ AS ("
+    + LEDGER_AS_OF_SQL
+    + """)
+SELECT f.window_start, f.subscription_id, f.event_name, f.workflow_name, f.entity_key,
+       t.event_count AS count_then, f.event_count AS count_final,
+       (f.event_count - coalesce(t.event_count, 0))::BIGINT AS added_events,
+       t.cost AS cost_then, f.cost AS cost_final
+FROM final f LEFT JOIN then_ t
+  ON f.window_start = t.window_start AND f.subscription_id = t.subscription_id
+ AND f.event_name = t.event_name AND f.workflow_name = t.workflow_name
+WHERE f.event_count <> coalesce(t.event_count, 0)
+"""
+)

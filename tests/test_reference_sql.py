@@ -16,6 +16,7 @@ CASES = [
     (bills.billing_export, bills.BILLING_EXPORT_SQL),
     (bills.monthly_invoice, bills.MONTHLY_INVOICE_SQL),
     (bills.peak_windows, bills.PEAK_WINDOWS_SQL),
+    (bills.invoice_line_ids, bills.INVOICE_LINE_IDS_SQL),
     (ingest.parse_events, ingest.PARSE_EVENTS_SQL),
     (ingest.reject_lines, ingest.REJECT_LINES_SQL),
     (ingest.parse_error_count, ingest.PARSE_ERROR_COUNT_SQL),
@@ -36,6 +37,7 @@ CASES = [
     (lateness.ledger_as_of, lateness.LEDGER_AS_OF_SQL),
     (lateness.invoice_export, lateness.INVOICE_EXPORT_SQL),
     (lateness.ledger_compaction, lateness.LEDGER_COMPACTION_SQL),
+    (lateness.bills_revised_after, lateness.BILLS_REVISED_AFTER_SQL),
     (rates.rated_bill, rates.RATED_BILL_SQL),
     (rates.unpriced_usage, rates.UNPRICED_USAGE_SQL),
     (rates.rate_card_check, rates.RATE_CARD_CHECK_SQL),
