@@ -12,10 +12,12 @@ at any point resumes where the last committed micro-batch ended:
   rewrites the same folder, so replays change nothing; the current ledger is
   the latest revision of every key.
 
-Jobs run with ``availableNow`` triggers so backfills and tests process all
-available input and stop; a deployment runs the same definitions with a
-processing-time trigger. Jobs taking ``start=False`` return their output path
-and an unstarted writer instead, so several of them can run side by side.
+By default jobs run with ``availableNow`` triggers, so backfills and tests
+process all available input and stop; a deployment passes a processing-time
+``trigger`` to the same definitions. ``state_partitions`` fixes how many
+partitions a new checkpoint's state is split into. Jobs taking
+``start=False`` return their output path and an unstarted writer instead, so
+several of them can run side by side.
 """
 
 from __future__ import annotations
