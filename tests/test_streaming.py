@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 from helpers import T0, ms
 from pyspark.sql import functions as F
@@ -200,3 +201,43 @@ def test_skew_bound_leaves_out_clocks_far_ahead(spark, tmp_path):
         spark, glob, catalog(spark), paths, state_horizon="1 hour", skew_bound_ms=24 * 60 * 60_000
     )
     assert {r.ids for r in J.current_ledger(spark, revisions).collect()} == {"a"}
+
+
+def test_ledger_reports_lateness_metric(spark, tmp_path):
+    from pyspark.sql.streaming import StreamingQueryListener
+
+    seen = []
+
+    class Collect(StreamingQueryListener):
+        def onQueryStarted(self, event):
+            pass
+
+        def onQueryProgress(self, event):
+            metrics = event.progress.observedMetrics
+            if "lateness" in metrics:
+                seen.append(metrics["lateness"])
+
+        def onQueryIdle(self, event):
+            pass
+
+        def onQueryTerminated(self, event):
+            pass
+
+    source = str(tmp_path / "in")
+    paths = J.StreamPaths(str(tmp_path / "tables"), str(tmp_path / "checkpoints"))
+    for i, rows in enumerate(FILES):
+        write_file(spark, source, i, rows)
+    listener = Collect()
+    spark.streams.addListener(listener)
+    try:
+        J.ledger_job(spark, os.path.join(source, "*"), catalog(spark), paths, max_files_per_trigger=1)
+        # Progress events reach listeners asynchronously; give the last ones a moment.
+        for _ in range(50):
+            if sum(m["accepted"] + m["dropped_late"] for m in seen) >= 9:
+                break
+            time.sleep(0.2)
+    finally:
+        spark.streams.removeListener(listener)
+    # f (10:21 for a window closing 10:20) and h (10:40 for 10:20) arrive too late.
+    assert sum(m["dropped_late"] for m in seen) == 2
+    assert sum(m["accepted"] for m in seen) == 7
