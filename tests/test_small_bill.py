@@ -86,3 +86,18 @@ def test_zoned_bill_splits_a_window_across_local_months(spark):
         ("01-2026", "2026-01-31 23:55:00.00001-2026", "a"),
         ("02-2026", "2026-01-31 23:55:00.00002-2026", "b"),
     ]
+
+
+def test_merging_ledgers_of_disjoint_messages(spark):
+    from metercraft.streaming.jobs import merge_ledgers
+
+    at = dt.datetime(2026, 1, 5, 10, 1)
+    lines = [f"id{i % 7},StructureStarted,wf{i % 2},u,s{i % 3},c,{ms(at) + i * 90_000}" for i in range(30)]
+    df = messages(spark, lines)
+    events = OB.billable_events(df, catalog(spark))
+    whole = OB.window_bill(events)
+    early = OB.window_bill(events.where(F.col("message_id") <= 12))
+    late = OB.window_bill(events.where(F.col("message_id") > 12))
+    columns = ["window_start", "subscription_id", "event_name", "workflow_name", "entity_key", "event_count", "cost", "ids"]
+    got = {tuple(r) for r in merge_ledgers(early, late).select(*columns).collect()}
+    assert got == {tuple(r) for r in whole.select(*columns).collect()}
