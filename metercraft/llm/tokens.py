@@ -17,7 +17,7 @@ import pandas as pd
 
 from metercraft.llm.words import Words, blocks, runs, split_words
 
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 800_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 MARKS = ".,;:!?"
 

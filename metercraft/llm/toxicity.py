@@ -32,7 +32,7 @@ from metercraft.llm.words import blocks, split_words
 
 FOLDS, HELD_OUT_FOLD = 4, 2
 # Labelled texts of each class that the lexicon is learned from, at most.
-TRAINING_TEXTS = 4_000
+TRAINING_TEXTS = 1_500
 THRESHOLD = 0.3
 
 STEM_LETTERS = range(4, 9)
@@ -41,7 +41,7 @@ NEAR_WORDS = 12
 # What is assumed of misspelled and quoted terms, as documents that were seen already.
 ASSUMED = 2.0
 MISSPELLED, QUOTED = 0.6, 0.2
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
 PAIRED_QUOTES = {"“": "”", "«": "»", "„": "“", "‘": "’"}
