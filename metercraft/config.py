@@ -30,8 +30,9 @@ class BillingSettings:
     month_lateness_ms: how long after a calendar month's end an event is still
         accepted into that month's invoice.
     unit_cost: default price per event.
-    zone: time zone in which labels and billing months are read.
     table_prefix: prefix of output table names.
+    state_partitions: how many parts a new stream's state is split into. A
+        checkpoint keeps this number for life, so set it for the traffic to come.
     """
 
     window_ms: int = 10 * MINUTE_MS
@@ -40,8 +41,8 @@ class BillingSettings:
     revision_ms: int = 2 * MINUTE_MS
     month_lateness_ms: int = 3 * DAY_MS
     unit_cost: Decimal = field(default=DEFAULT_UNIT_COST)
-    zone: str = "UTC"
     table_prefix: str = "metering"
+    state_partitions: int = 16
 
 
 DEFAULTS = BillingSettings()

@@ -64,11 +64,6 @@ def month_start(ts: Column) -> Column:
     return F.date_trunc("month", ts)
 
 
-def month_end(ts: Column) -> Column:
-    """First instant of the following UTC calendar month."""
-    return F.add_months(F.date_trunc("month", ts), 1).cast("timestamp")
-
-
 def plus_ms(ts: Column, ms: int) -> Column:
     """A timestamp moved by a whole number of milliseconds, exactly."""
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(ms * 1000))

@@ -98,8 +98,3 @@ def with_event_time(events: DataFrame) -> DataFrame:
     return events.where(in_billable_range(F.col("timestamp_ms"))).withColumn(
         "event_time", instant(F.col("timestamp_ms"))
     )
-
-
-def billable_condition(names: list[str]) -> Column:
-    """Exact, case-sensitive membership in the billable list."""
-    return F.col("event_name").isin(names)

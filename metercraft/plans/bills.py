@@ -16,7 +16,8 @@ from metercraft.functions import billing as B
 from metercraft.functions import timecols as TC
 from metercraft.operators import billing as OB
 from metercraft.plans.parsed_sql import PARSED_MESSAGES_CTE, WINDOW_BILL_SELECT
-from metercraft.session import use_utc
+from metercraft.session import new_work_dir, use_utc
+from metercraft.sources import sinks
 from metercraft.sources.tables import Tables
 
 
@@ -156,10 +157,10 @@ GROUP BY window_start, billing_cycle, subscription_id, event_name, workflow_name
 
 
 def billing_export(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
-    """Short-window bills in the billing-record table layout, which has no window or cycle."""
-    from metercraft.sources.sinks import billing_record_rows
-
-    return billing_record_rows(short_window_billing(spark, data_dir, settings))
+    """Append the short-window bills to ``<prefix>_BillingRecord``, which has no window or cycle, and read it back."""
+    rows = sinks.billing_record_rows(short_window_billing(spark, data_dir, settings))
+    path = sinks.append_table(rows, new_work_dir(spark, "billing-export"), settings.table_prefix, sinks.BILLING_RECORD)
+    return spark.read.schema(sinks.schema_ddl(sinks.billing_record_spec())).parquet(path)
 
 
 BILLING_EXPORT_SQL = (

@@ -277,8 +277,10 @@ LEDGER_AS_OF_SQL = (
 
 
 def invoice_export(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
-    """Every published revision of a 10-minute bill in the invoice table layout."""
-    return sinks.invoice_rows(bill_revisions(spark, data_dir, settings))
+    """Append every published revision of a 10-minute bill to ``<prefix>_Invoice``, and read it back."""
+    rows = sinks.invoice_rows(bill_revisions(spark, data_dir, settings))
+    path = sinks.append_table(rows, new_work_dir(spark, "invoice-export"), settings.table_prefix, sinks.INVOICE)
+    return spark.read.schema(sinks.schema_ddl(sinks.invoice_spec())).parquet(path)
 
 
 INVOICE_EXPORT_SQL = (

@@ -111,7 +111,7 @@ FROM new n FULL OUTER JOIN ledger_entities s ON n.entity_key = s.entity_key
 )
 
 # A window label, yyyy-MM-dd HH:mm:ss.SSS, followed by a billing month, MM-yyyy.
-CYCLE_ID_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}[0-9]{2}-[0-9]{4}$"
+CYCLE_ID_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}[0-9]{2}-[0-9]{4}\z"
 
 
 def check_entities(stored: DataFrame, settings: BillingSettings = DEFAULTS) -> DataFrame:
@@ -257,7 +257,7 @@ def subscription_month_summary(
     totals = _monthly_totals(spark, data_dir, settings)
     subs = Tables(spark, data_dir).subscriptions().select(
         "subscription_id",
-        F.regexp_replace(F.regexp_replace("tenant_name", r"^\s+|\s+$", ""), r"\s+", " ").alias("tenant_name"),
+        F.regexp_replace(F.regexp_replace("tenant_name", r"(?U)^\s+|\s+\z", ""), r"(?U)\s+", " ").alias("tenant_name"),
         "plan",
         "status",
     )

@@ -19,16 +19,11 @@ from metercraft.plans.bills import MONTHLY_INVOICE_SQL as _MONTHLY_INVOICE_SQL
 from metercraft.plans.ingest import REJECT_LINES_SQL
 from metercraft.plans.lateness import LIVE_LEDGER_SQL
 from metercraft.plans.parsed_sql import PARSED_MESSAGES_CTE
-from metercraft.session import new_work_dir, partitions_for, use_utc
+from metercraft.session import new_work_dir, use_utc
 from metercraft.sources.tables import Tables, table_path
 from metercraft.streaming import jobs as J
 
 
-# Input bytes per partition of streaming state: state holds keys and ids, far
-# smaller than the raw lines, so partitions are sized generously.
-STATE_BYTES_PER_PARTITION = 1024 * 1024 * 1024
-
-
 def _setup(spark: SparkSession, data_dir: str, purpose: str) -> tuple[Tables, str, J.StreamPaths]:
     use_utc(spark)
     work = new_work_dir(spark, purpose)
@@ -37,14 +32,10 @@ def _setup(spark: SparkSession, data_dir: str, purpose: str) -> tuple[Tables, st
     )
 
 
-def _state_partitions(spark: SparkSession, source: str) -> int:
-    return partitions_for(spark, source, STATE_BYTES_PER_PARTITION)
-
-
-def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_stream(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
     """Raw lines read as a stream, one per message, with their message time."""
     _, source, paths = _setup(spark, data_dir, "ingest-stream")
-    return spark.read.parquet(J.ingest_stream_job(spark, source, paths, state_partitions=_state_partitions(spark, source))).select("message_id", "line", "message_time")
+    return spark.read.parquet(J.ingest_stream_job(spark, source, paths, state_partitions=settings.state_partitions)).select("message_id", "line", "message_time")
 
 
 INGEST_STREAM_SQL = """
@@ -56,7 +47,7 @@ FROM usage_lines GROUP BY message_id
 def archive_job(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
     """The event archive after streaming the whole message table."""
     _, source, paths = _setup(spark, data_dir, "archive-job")
-    return J.read_archive(spark, J.archive_job(spark, source, paths, settings, state_partitions=_state_partitions(spark, source)))
+    return J.read_archive(spark, J.archive_job(spark, source, paths, settings, state_partitions=settings.state_partitions))
 
 
 ARCHIVE_JOB_SQL = (
@@ -72,7 +63,7 @@ FROM events
 def quarantine_job(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
     """The quarantine table after streaming the whole message table."""
     _, source, paths = _setup(spark, data_dir, "quarantine-job")
-    return J.read_quarantine(spark, J.quarantine_job(spark, source, paths, settings, state_partitions=_state_partitions(spark, source)))
+    return J.read_quarantine(spark, J.quarantine_job(spark, source, paths, settings, state_partitions=settings.state_partitions))
 
 
 QUARANTINE_JOB_SQL = REJECT_LINES_SQL
@@ -81,7 +72,7 @@ QUARANTINE_JOB_SQL = REJECT_LINES_SQL
 def billing_job(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
     """The live job over the message stream; returns its final ledger."""
     t, source, paths = _setup(spark, data_dir, "billing-job")
-    outputs = J.billing_job(spark, source, t.catalog(), paths, settings, state_partitions=_state_partitions(spark, source))
+    outputs = J.billing_job(spark, source, t.catalog(), paths, settings, state_partitions=settings.state_partitions)
     return J.current_ledger(spark, outputs["ledger"]).select(*OB.BILL_COLUMNS)
 
 
@@ -91,7 +82,7 @@ BILLING_JOB_SQL = LIVE_LEDGER_SQL
 def short_window_job(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
     """The short-window ledger after streaming the whole message table."""
     _, source, paths = _setup(spark, data_dir, "short-window-job")
-    outputs = J.short_window_job(spark, source, paths, settings, state_partitions=_state_partitions(spark, source))
+    outputs = J.short_window_job(spark, source, paths, settings, state_partitions=settings.state_partitions)
     return J.current_ledger(spark, outputs["ledger"], key=J.SHORT_LEDGER_KEY).select(*OB.BILL_COLUMNS)
 
 
@@ -101,7 +92,7 @@ SHORT_WINDOW_JOB_SQL = SHORT_WINDOW_BILLING_SQL
 def monthly_invoice_job(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
     """Monthly invoices kept from the stream, each month closed a lateness after its end."""
     t, source, paths = _setup(spark, data_dir, "monthly-invoice-job")
-    return J.read_invoices(spark, J.monthly_invoice_job(spark, source, t.catalog(), paths, settings, state_partitions=_state_partitions(spark, source)))
+    return J.read_invoices(spark, J.monthly_invoice_job(spark, source, t.catalog(), paths, settings, state_partitions=settings.state_partitions))
 
 
 MONTHLY_INVOICE_JOB_SQL = _MONTHLY_INVOICE_SQL.replace(
@@ -113,7 +104,10 @@ MONTHLY_INVOICE_JOB_SQL = _MONTHLY_INVOICE_SQL.replace(
 def final_bills_stream(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
     """Each 10-minute bill emitted once, after its window closed on the message clock."""
     t, source, paths = _setup(spark, data_dir, "final-bills")
-    return J.read_final_bills(spark, J.final_bills_job(spark, source, t.catalog(), paths, settings, state_partitions=_state_partitions(spark, source)))
+    tables = J.final_bills_job(
+        spark, source, t.catalog(), paths, settings, input_ended=True, state_partitions=settings.state_partitions
+    )
+    return J.read_final_bills(spark, tables, settings)
 
 
 FINAL_BILLS_STREAM_SQL = LIVE_LEDGER_SQL
@@ -126,7 +120,7 @@ def backfill_then_stream(
 ) -> DataFrame:
     """Bill history before a publish-time cutoff in batch, then continue the ledger on the stream."""
     t, source, paths = _setup(spark, data_dir, "backfill-then-stream")
-    ledger = J.backfill_then_stream_job(spark, t.messages(), source, t.catalog(), paths, cutoff, settings, state_partitions=_state_partitions(spark, source))
+    ledger = J.backfill_then_stream_job(spark, t.messages(), source, t.catalog(), paths, cutoff, settings, state_partitions=settings.state_partitions)
     return ledger.select(*OB.BILL_COLUMNS)
 
 
@@ -137,6 +131,6 @@ def approx_active_users_stream(spark: SparkSession, data_dir: str, settings: Bil
     """Approximate monthly active users per subscription, kept up to date by the stream."""
     _, source, paths = _setup(spark, data_dir, "user-sketches")
     sketches = J.active_user_sketch_job(
-        spark, source, paths, settings, state_partitions=_state_partitions(spark, source)
+        spark, source, paths, settings, state_partitions=settings.state_partitions
     )
     return J.active_user_estimates(spark, sketches)

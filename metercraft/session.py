@@ -8,7 +8,6 @@ cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,27 +69,3 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A folder of its own below the shared checkpoint folder, for one run of a job."""
     root = checkpoint_root(spark)
     return root.rstrip("/") + f"/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed from Python."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files at ``path`` (a folder, file or glob)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sum(fs.getContentSummary(status.getPath()).getLength() for status in fs.globStatus(hadoop_path) or [])
-
-
-def partitions_for(spark: SparkSession, path: str, bytes_per_partition: int = 128 * 1024 * 1024) -> int:
-    """A shuffle partition count for data stored at ``path``: about one partition per
-    ``bytes_per_partition`` of files, and at least one per core of the session."""
-    by_size = -(-stored_bytes(spark, path) // bytes_per_partition)
-    return max(int(by_size), spark.sparkContext.defaultParallelism)

@@ -26,7 +26,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -338,58 +338,6 @@ def ledger_updates(events: DataFrame, settings: BillingSettings, state_horizon:
     return updates.drop("window_close")
 
 
-LEDGER_STATE_SCHEMA = "event_count long, event_ids array<string>, last_message_ms long"
-LEDGER_UPDATE_SCHEMA = (
-    "window_start timestamp, window_end timestamp, subscription_id string, event_name string, "
-    "workflow_name string, event_count long, event_ids array<string>, last_message_time timestamp"
-)
-
-
-def ledger_updates_on_message_clock(
-    events: DataFrame, settings: BillingSettings, clock_delay_ms: int = 60 * MINUTE_MS
-) -> DataFrame:
-    """Running per-key aggregate whose state ends when the message clock closes the window.
-
-    The stream's watermark is the latest message time minus ``clock_delay_ms``
-    (which should cover how far messages arrive out of message-time order).
-    Each key keeps its count and ids in Spark's state store with an event-time
-    timeout at its window's end plus lateness; when the watermark passes it,
-    the key's state is dropped, so state holds only windows still open on the
-    message clock, whatever the senders' event clocks say.
-    """
-    import pandas as pd
-
-    windowed = OB.with_window(events, settings.window_ms)
-    accepted = OB.accepted(windowed, settings.lateness_ms, metric="lateness").select(
-        "window_start", "window_end", *OB.KEY_COLUMNS, "id", "message_time"
-    )
-    lateness_ms = settings.lateness_ms
-    columns = ["window_start", "window_end", *OB.KEY_COLUMNS]
-
-    def accumulate(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        count, ids, last_ms = state.get if state.exists else (0, [], None)
-        ids = list(ids)
-        for batch in batches:
-            count += len(batch)
-            ids.extend(batch["id"].tolist())
-            newest = int(batch["message_time"].max().value // 1_000_000)
-            last_ms = newest if last_ms is None else max(last_ms, newest)
-        state.update((count, ids, last_ms))
-        window_end_ms = int(pd.Timestamp(key[1]).value // 1_000_000)
-        state.setTimeoutTimestamp(window_end_ms + lateness_ms)
-        row = dict(zip(columns, key))
-        row.update(event_count=count, event_ids=[ids], last_message_time=pd.Timestamp(last_ms, unit="ms"))
-        yield pd.DataFrame({k: [v] if k != "event_ids" else v for k, v in row.items()})
-
-    watermarked = accepted.withWatermark("message_time", f"{clock_delay_ms // 1000} seconds")
-    return watermarked.groupBy(*columns).applyInPandasWithState(
-        accumulate, LEDGER_UPDATE_SCHEMA, LEDGER_STATE_SCHEMA, "update", "EventTimeTimeout"
-    )
-
-
 def ledger_job(
     spark: SparkSession,
     source: str | DataFrame,
@@ -401,7 +349,6 @@ def ledger_job(
     name: str = "ledger",
     start: bool = True,
     state_horizon: str | None = None,
-    message_clock_delay_ms: int | None = None,
     skew_bound_ms: int | None = None,
     trigger: dict | None = None,
     state_partitions: int | None = None,
@@ -410,15 +357,11 @@ def ledger_job(
 
     ``source`` is a message folder or glob, or an already-read message stream.
     State is unbounded by default; ``state_horizon`` bounds it by window close
-    time (pair it with ``skew_bound_ms``), ``message_clock_delay_ms`` by the
-    message clock.
+    time (pair it with ``skew_bound_ms``).
     """
     messages = read_message_stream(spark, source, max_files_per_trigger) if isinstance(source, str) else source
     events = billable_stream(messages, catalog, redelivery_horizon, skew_bound_ms)
-    if message_clock_delay_ms is not None:
-        updates = ledger_updates_on_message_clock(events, settings, message_clock_delay_ms)
-    else:
-        updates = ledger_updates(events, settings, state_horizon)
+    updates = ledger_updates(events, settings, state_horizon)
     revisions = paths.table(f"{settings.table_prefix}_{name}_revisions")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -444,7 +387,6 @@ def billing_job(
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str | None = None,
     state_horizon: str | None = None,
-    message_clock_delay_ms: int | None = None,
     skew_bound_ms: int | None = None,
     trigger: dict | None = None,
     state_partitions: int | None = None,
@@ -666,112 +608,96 @@ def active_user_estimates(spark: SparkSession, sketches_path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- final bills
 
+CLOCK_SCHEMA = "clock_us bigint, batch_id int"
+# The folder of bills published because the input ended, after those of all micro-batches.
+AT_END = 2**31 - 1
 
-def final_bill_emissions(
-    events: DataFrame, settings: BillingSettings, clock_delay_ms: int = 60 * MINUTE_MS
-) -> DataFrame:
-    """Bills emitted once, when the message clock closes their window.
-
-    Each key accumulates its count and ids in Spark's state store with an
-    event-time timeout at window end plus lateness, on a watermark of the
-    latest message time less ``clock_delay_ms`` (which should cover how far
-    messages arrive out of message-time order). Nothing is emitted while the
-    window is open; when the timeout fires the final bill is emitted and the
-    state dropped.
-    """
-    import pandas as pd
 
-    windowed = OB.with_window(events, settings.window_ms)
-    accepted = OB.accepted(windowed, settings.lateness_ms, metric="lateness").select(
-        "window_start", "window_end", *OB.KEY_COLUMNS, "id", "message_time"
-    )
-    lateness_ms = settings.lateness_ms
-    columns = ["window_start", "window_end", *OB.KEY_COLUMNS]
-
-    def emit_when_closed(key, batches, state):
-        if state.hasTimedOut:
-            count, ids, last_ms = state.get
-            state.remove()
-            row = dict(zip(columns, key))
-            row.update(event_count=count, last_message_time=pd.Timestamp(last_ms, unit="ms"))
-            out = pd.DataFrame({k: [v] for k, v in row.items()})
-            out["event_ids"] = [list(ids)]
-            yield out
-            return
-        count, ids, last_ms = state.get if state.exists else (0, [], None)
-        ids = list(ids)
-        for batch in batches:
-            count += len(batch)
-            ids.extend(batch["id"].tolist())
-            newest = int(batch["message_time"].max().value // 1_000_000)
-            last_ms = newest if last_ms is None else max(last_ms, newest)
-        state.update((count, ids, last_ms))
-        window_end_ms = int(pd.Timestamp(key[1]).value // 1_000_000)
-        state.setTimeoutTimestamp(window_end_ms + lateness_ms)
-
-    watermarked = accepted.withWatermark("message_time", f"{clock_delay_ms // 1000} seconds")
-    return watermarked.groupBy(*columns).applyInPandasWithState(
-        emit_when_closed, LEDGER_UPDATE_SCHEMA, LEDGER_STATE_SCHEMA, "append", "EventTimeTimeout"
+def merged_bills(parts: DataFrame, settings: BillingSettings = DEFAULTS) -> DataFrame:
+    """One bill per key from bills of separate events: counts added up, ids in one sorted list."""
+    merged = parts.groupBy(*LEDGER_KEY, "window_end").agg(
+        F.sum("event_count").alias("event_count"),
+        F.flatten(F.collect_list(F.split("ids", ",", -1))).alias("event_ids"),
     )
+    return bill_rows(merged, settings)
 
 
 def final_bills_job(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     catalog: DataFrame,
     paths: StreamPaths,
     settings: BillingSettings = DEFAULTS,
     max_files_per_trigger: int | None = None,
     redelivery_horizon: str | None = None,
-    flush_at_end: bool = True,
+    input_ended: bool = False,
     clock_delay_ms: int = 60 * MINUTE_MS,
     trigger: dict | None = None,
     state_partitions: int | None = None,
-) -> str:
-    """Emit each 10-minute bill exactly once, after its window can no longer change.
-
-    Micro-batch ``N`` writes the bills whose windows the message clock closed
-    under ``batch_id=N`` (a replay rewrites the same folder). When the input has
-    ended (``flush_at_end``), the windows still open are read from the job's
-    state store and emitted too; only call it so when no more input will come.
+) -> dict[str, str]:
+    """Publish each 10-minute bill once, after its window closed on the message clock.
+
+    The clock is the greatest message time read so far. A window closes when the
+    clock has passed its end by the lateness and ``clock_delay_ms``. Each
+    micro-batch stores the partial bills of its own events, publishes the windows
+    that closed since the batch before, and writes accepted events of windows
+    published earlier to a corrections table. All of it goes to folders named by
+    the batch, so a replay writes the same again. With ``input_ended`` the windows
+    still open are published too; only say so when no more input will come.
     """
-    messages = read_message_stream(spark, source, max_files_per_trigger)
-    emissions = final_bill_emissions(billable_stream(messages, catalog, redelivery_horizon), settings, clock_delay_ms)
-    final = paths.table(f"{settings.table_prefix}_FinalBill")
-    checkpoint = paths.checkpoint("final_bills")
+    messages = read_message_stream(spark, source, max_files_per_trigger) if isinstance(source, str) else source
+    tables = {
+        name: paths.table(f"{settings.table_prefix}_FinalBill{suffix}")
+        for name, suffix in (("bills", ""), ("corrections", "Correction"), ("parts", "Part"), ("clock", "Clock"))
+    }
+    hold_us = (settings.lateness_ms + clock_delay_ms) * 1000
+
+    def closed_at(clock_us: int | None) -> Column:
+        """Whether a bill's window had closed when the clock stood there."""
+        return F.lit(False) if clock_us is None else F.col("window_end") <= F.timestamp_micros(F.lit(clock_us - hold_us))
+
+    def clock_before(batch_id: int) -> int | None:
+        clocks = spark.read.schema(CLOCK_SCHEMA).parquet(tables["clock"])
+        return clocks.where(F.col("batch_id") < batch_id).agg(F.max("clock_us")).first()[0]
+
+    def parts_up_to(batch_id: int) -> DataFrame:
+        return spark.read.schema(REVISION_SCHEMA).parquet(tables["parts"]).where(F.col("batch_id") <= batch_id)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_revision(bill_rows(batch, settings), final, batch_id)
+        batch = batch.persist()
+        write_revision(batch.agg(F.unix_micros(F.max("message_time")).alias("clock_us")), tables["clock"], batch_id)
+        before, now = clock_before(batch_id), clock_before(batch_id + 1)
+        part = OB.accepted_window_bill(OB.billable_events(batch, catalog), settings.lateness_ms, settings)
+        write_revision(part.select(*OB.BILL_COLUMNS), tables["parts"], batch_id)
+        parts = parts_up_to(batch_id)
+        late = parts.where((F.col("batch_id") == batch_id) & closed_at(before))
+        write_revision(late.drop("batch_id"), tables["corrections"], batch_id)
+        write_revision(merged_bills(parts.where(closed_at(now) & ~closed_at(before)), settings), tables["bills"], batch_id)
+        batch.unpersist()
 
     run_available(
-        emissions.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint),
+        one_per_message_stream(messages, redelivery_horizon)
+        .writeStream.foreachBatch(publish)
+        .option("checkpointLocation", paths.checkpoint("final_bills")),
         trigger=trigger,
         state_partitions=state_partitions,
     )
-    if flush_at_end:
-        flush_open_bills(spark, checkpoint, final, settings)
-    return final
-
-
-def flush_open_bills(spark: SparkSession, checkpoint: str, final: str, settings: BillingSettings = DEFAULTS) -> None:
-    """Emit the bills of windows still open in the job's state (call only when the input has ended)."""
-    operators = spark.read.format("state-metadata").load(checkpoint)
-    found = operators.where(F.col("operatorName") == "applyInPandasWithState").select("operatorId").first()
-    if found is None:
-        return
-    state = spark.read.format("statestore").option("operatorId", found[0]).load(checkpoint)
-    open_bills = state.select(
-        *[F.col(f"key.{c}").alias(c) for c in ("window_start", "window_end", *OB.KEY_COLUMNS)],
-        F.col("value.groupState.event_count").alias("event_count"),
-        F.col("value.groupState.event_ids").alias("event_ids"),
-    )
-    open_bills = bill_rows(open_bills, settings)
-    open_bills.write.mode("overwrite").parquet(f"{final}/batch_id=2147483647")
+    if input_ended:
+        still_open = parts_up_to(AT_END).where(~closed_at(clock_before(AT_END)))
+        write_revision(merged_bills(still_open, settings), tables["bills"], AT_END)
+    return tables
+
+
+def corrected_events(spark: SparkSession, tables: dict[str, str]) -> int:
+    """How many accepted events came after their bill was published."""
+    corrections = spark.read.schema(REVISION_SCHEMA).parquet(tables["corrections"])
+    return corrections.agg(F.coalesce(F.sum("event_count"), F.lit(0))).first()[0]
 
 
-def read_final_bills(spark: SparkSession, final: str) -> DataFrame:
-    """The bills emitted so far, each key once."""
-    return spark.read.schema(REVISION_SCHEMA).parquet(final).select(*OB.BILL_COLUMNS)
+def read_final_bills(spark: SparkSession, tables: dict[str, str], settings: BillingSettings = DEFAULTS) -> DataFrame:
+    """One row per key: its published bill with its corrections."""
+    bills, corrections = (spark.read.schema(REVISION_SCHEMA).parquet(tables[name]) for name in ("bills", "corrections"))
+    return merged_bills(bills.union(corrections), settings).select(*OB.BILL_COLUMNS)
 
 
 # ---------------------------------------------------------------- backfill, then stream

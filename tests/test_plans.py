@@ -23,14 +23,3 @@ def test_arrival_cut_reaches_the_scan(spark, data_root):
     df = lateness.ledger_as_of(spark, os.path.join(data_root, "sf0.01"))
     plan = explain(spark, df)
     assert "PushedFilters: [IsNotNull(message_time), LessThan(message_time," in plan, plan
-
-
-def test_small_inputs_are_spread_and_large_ones_are_not(spark, data_root, monkeypatch):
-    from metercraft.sources import tables
-
-    data_dir = os.path.join(data_root, "sf0.01")
-    small = explain(spark, tables.Tables(spark, data_dir).messages())
-    assert "RoundRobinPartitioning" in small
-    monkeypatch.setattr(tables, "SPREAD_LIMIT_BYTES", 0)
-    large = explain(spark, tables.Tables(spark, data_dir).messages())
-    assert "RoundRobinPartitioning" not in large

@@ -97,7 +97,7 @@ def test_final_bills_emit_each_key_once(spark, tmp_path):
     for i, rows in enumerate(FILES):
         write_file(spark, source, i, rows)
     glob = os.path.join(source, "*")
-    final = J.final_bills_job(spark, glob, catalog(spark), paths, max_files_per_trigger=1)
+    final = J.final_bills_job(spark, glob, catalog(spark), paths, max_files_per_trigger=1, input_ended=True)
     rows = J.read_final_bills(spark, final)
     keys = rows.groupBy("window_start", "subscription_id", "event_name", "workflow_name").count()
     assert keys.where(F.col("count") > 1).count() == 0
@@ -126,9 +126,9 @@ def test_final_bills_wait_for_the_clock(spark, tmp_path):
         write_file(spark, source, i, rows)
     glob = os.path.join(source, "*")
     final = J.final_bills_job(
-        spark, glob, catalog(spark), paths, max_files_per_trigger=1, flush_at_end=False, clock_delay_ms=0
+        spark, glob, catalog(spark), paths, max_files_per_trigger=1, clock_delay_ms=0
     )
-    emitted = spark.read.parquet(final)
+    emitted = spark.read.parquet(final["bills"])
     # Only the 10:00 window has closed (10:20) by the last message time, 10:22.
     assert {r.window_start for r in emitted.collect()} == {minute(0)}
 
@@ -160,35 +160,25 @@ def test_snapshot_then_newer_revisions_equal_full_read(spark, tmp_path):
     assert as_set(spark.read.parquet(again)) == full
 
 
-def test_message_clock_state_ledger(spark, tmp_path):
+def test_final_bills_take_late_messages_after_a_restart(spark, tmp_path):
     source = str(tmp_path / "in")
     paths = J.StreamPaths(str(tmp_path / "tables"), str(tmp_path / "checkpoints"))
-    for i, rows in enumerate(FILES):
-        write_file(spark, source, i, rows)
     glob = os.path.join(source, "*")
-    revisions = J.ledger_job(
-        spark, glob, catalog(spark), paths, max_files_per_trigger=1, message_clock_delay_ms=2 * 60 * 60_000
-    )
-    assert as_set(J.current_ledger(spark, revisions)) == as_set(batch_ledger(spark, source))
-
 
-def test_message_clock_state_is_evicted(spark, tmp_path):
-    source = str(tmp_path / "in")
-    paths = J.StreamPaths(str(tmp_path / "tables"), str(tmp_path / "checkpoints"))
-    for i, rows in enumerate(FILES):
-        write_file(spark, source, i, rows)
-    glob = os.path.join(source, "*")
-    def run():
-        J.ledger_job(spark, glob, catalog(spark), paths, max_files_per_trigger=1, message_clock_delay_ms=5 * 60_000)
-
-    run()
-    # Timeouts are handled in the next micro-batch: land one more file, at 10:50.
-    write_file(spark, source, 4, [(11, "j", 45, 50)])
-    run()
-    state = spark.read.format("statestore").option("operatorId", 0).load(paths.checkpoint("ledger"))
-    # The clock reached 10:50 less 5 minutes: every window closing by 10:45 is gone,
-    # only the new window (closing at 11:00) is still open.
-    assert sorted(r.key[0] for r in state.collect()) == [minute(40)]
+    def run(**more):
+        return J.final_bills_job(spark, glob, catalog(spark), paths, max_files_per_trigger=1, clock_delay_ms=0, **more)
+
+    write_file(spark, source, 0, [(1, "a", 1, 2)])
+    write_file(spark, source, 1, [(2, "b", 239, 240)])
+    published = spark.read.parquet(run()["bills"])
+    assert [(r.window_start, r.ids) for r in published.collect()] == [(minute(0), "a")]
+    # Sent at 10:03, read four hours behind the clock, when its bill was long published.
+    write_file(spark, source, 2, [(3, "c", 2, 3)])
+    tables = run()
+    assert J.corrected_events(spark, tables) == 1
+    assert spark.read.parquet(tables["bills"]).where(F.col("ids") != "a").count() == 0
+    final = J.read_final_bills(spark, run(input_ended=True))
+    assert {(r.window_start, r.ids, r.event_count) for r in final.collect()} == {(minute(0), "a,c", 2), (minute(230), "b", 1)}
 
 
 def test_skew_bound_leaves_out_clocks_far_ahead(spark, tmp_path):
