@@ -85,7 +85,8 @@ def with_domain_loss(documents: DataFrame, target: DataFrame) -> DataFrame:
     A null or empty text has no symbols, no losses and the score zero.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    marked = texts.join(target.select("doc_id", F.lit(True).alias("is_target")).distinct(), "doc_id", "left")
+    # The list of targets grows with the corpus, so it is merged at any size and never sent to every task.
+    marked = texts.join(target.select("doc_id", F.lit(True).alias("is_target")).distinct().hint("merge"), "doc_id", "left")
     found = ngram_counts(marked.select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))).toArrow()
     counts = np.zeros((2, SYMBOLS**ORDER))
     codes = found.column("code").to_numpy()
