@@ -161,7 +161,9 @@ def learn_terms(documents: list[tuple[set[str], int, str]]) -> list[str]:
 
 
 def is_quoted(text: str, start: int, stop: int) -> bool:
-    """Whether quotation marks close around a place on its line."""
+    """Whether quotation marks close around a word on its line; they may touch it."""
+    runs = list(LETTERS.finditer(text, start, stop))
+    start, stop = runs[0].start(), runs[-1].end()
     before = text[text.rfind("\n", 0, start) + 1 : start][-200:]
     after = text[stop : stop + 200].split("\n", 1)[0]
     if before.count('"') % 2 and '"' in after:
