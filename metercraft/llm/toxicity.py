@@ -224,7 +224,8 @@ class ToxicityModel:
                 # Documents that also have a plain term say nothing of the misspelled or quoted ones.
                 if not plain or not (kind[1] or kind[2]):
                     having[kind].append(label)
-        self.without = (sum(left.values()) + 0.1) / (len(left) + 1)
+        # A text without any term is never called toxic, however many such texts were labelled so.
+        self.without = min(THRESHOLD / 2, (sum(left.values()) + 0.1) / (len(left) + 1))
         self.seen = {kind: (sum(labels), len(labels)) for kind, labels in having.items()}
 
     def weight(self, kind: tuple[str, bool, bool]) -> float:
