@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from metercraft.llm.store import stored, table
 from metercraft.llm.tokens import crc_of, encoder, tokenizer_path, with_end
-from metercraft.llm.words import runs
 
 END_ID = 1
 ROUNDS = 6
