@@ -394,8 +394,7 @@ def billing_job(
     """The live job: quarantine bad lines, archive every parsed event, keep the 10-minute ledger.
 
     By default the ledger's state keeps every key (exact for any clock);
-    ``state_horizon`` or ``message_clock_delay_ms`` bound it (see
-    ``ledger_updates`` and ``ledger_updates_on_message_clock``).
+    ``state_horizon`` bounds it (see ``ledger_updates``).
 
     Three streaming queries share one source definition, each with its own
     checkpoint, so each output resumes independently after a stop.
@@ -412,7 +411,6 @@ def billing_job(
         *args,
         start=False,
         state_horizon=state_horizon,
-        message_clock_delay_ms=message_clock_delay_ms,
         skew_bound_ms=skew_bound_ms,
     )
     run_available(q_writer, a_writer, l_writer, trigger=trigger, state_partitions=state_partitions)
