@@ -112,15 +112,18 @@ def with_window(events: DataFrame, length_ms: int, time_ms: Column | None = None
     )
 
 
-def finish_bill(grouped: DataFrame, settings: BillingSettings, zone: str = "UTC") -> DataFrame:
-    """Label, key and price grouped windows; ``billing_cycle`` must be present."""
+def label_bill(grouped: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Add the cycle id and the key text to grouped windows; ``billing_cycle`` must be present."""
     cycle_id = B.cycle_id(TC.label(F.col("window_start"), zone), F.col("billing_cycle"))
-    labelled = grouped.withColumn("billing_cycle_id", cycle_id)
-    keyed = labelled.withColumn(
+    return grouped.withColumn("billing_cycle_id", cycle_id).withColumn(
         "entity_key",
         B.entity_key(F.col("billing_cycle_id"), F.col("subscription_id"), F.col("event_name"), F.col("workflow_name")),
     )
-    priced = keyed.withColumn("cost", B.cost(F.col("event_count"), settings.unit_cost))
+
+
+def finish_bill(grouped: DataFrame, settings: BillingSettings, zone: str = "UTC") -> DataFrame:
+    """Label, key and price grouped windows; ``billing_cycle`` must be present."""
+    priced = label_bill(grouped, zone).withColumn("cost", B.cost(F.col("event_count"), settings.unit_cost))
     columns = [c for c in BILL_COLUMNS if c in priced.columns]
     return priced.select(*columns)
 

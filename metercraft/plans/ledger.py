@@ -8,7 +8,7 @@ aggregate already-aggregated ledger rows, so their shuffles are small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metercraft.config import DEFAULTS, BillingSettings
@@ -422,3 +422,63 @@ SELECT subscription_id, strftime(event_time, '%m-%Y') AS billing_cycle,
 FROM windowed GROUP BY 1, 2
 """
 )
+
+
+def ledger_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose bill differs between the stored ledger and that of a re-run."""
+    use_utc(spark)
+    t = Tables(spark, data_dir)
+    return snapshot_diff(t.stored_ledger(), t.rerun_ledger())
+
+
+def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Keys that only one ledger has, or whose cost or ids differ; ids compare as a bag.
+
+    Only records that are not equal as they stand have their ids taken apart, each
+    counted up for the new record and down for the old one.
+    """
+    def side(ledger: DataFrame, name: str) -> DataFrame:
+        return ledger.select("entity_key", F.struct("cost", "ids").alias(name))
+
+    def items(name: str, count: int) -> Column:
+        ids = F.filter(F.split(F.coalesce(f"{name}.ids", F.lit("")), ",", -1), lambda item: item != "")
+        return F.transform(ids, lambda item: F.struct(item.alias("id"), F.lit(count).alias("n")))
+
+    joined = side(old, "old").join(side(new, "new"), "entity_key", "full_outer")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    record = ["entity_key", "change", "old_cost", "new_cost"]
+    unequal = joined.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "entity_key",
+        change.alias("change"),
+        F.col("old.cost").alias("old_cost"),
+        F.col("new.cost").alias("new_cost"),
+        F.explode_outer(F.concat(items("new", 1), items("old", -1))).alias("item"),
+    )
+    surplus = unequal.groupBy(*record, "item.id").agg(F.coalesce(F.sum("item.n"), F.lit(0)).alias("n"))
+    compared = surplus.groupBy(*record).agg(
+        F.sum(F.greatest("n", F.lit(0))).alias("ids_added"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("ids_removed")
+    )
+    same_cost = F.col("old_cost").eqNullSafe(F.col("new_cost"))
+    return compared.where((F.col("change") != "changed") | ~same_cost | (F.col("ids_added") + F.col("ids_removed") > 0))
+
+
+LEDGER_SNAPSHOT_DIFF_SQL = """
+WITH items AS (
+    SELECT entity_key, unnest(string_split(ids, ',')) AS id, -1 AS n FROM ledger_entities
+    UNION ALL
+    SELECT entity_key, unnest(string_split(ids, ',')) AS id, 1 AS n FROM ledger_rerun
+),
+surplus AS (SELECT entity_key, id, sum(n) AS n FROM items WHERE id <> '' GROUP BY entity_key, id),
+per_key AS (
+    SELECT entity_key, sum(greatest(n, 0)) AS ids_added, sum(greatest(-n, 0)) AS ids_removed
+    FROM surplus GROUP BY entity_key
+)
+SELECT entity_key,
+       CASE WHEN o.present IS NULL THEN 'added' WHEN w.present IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.cost AS old_cost, w.cost AS new_cost,
+       coalesce(ids_added, 0)::BIGINT AS ids_added, coalesce(ids_removed, 0)::BIGINT AS ids_removed
+FROM (SELECT entity_key, cost, true AS present FROM ledger_entities) o
+FULL JOIN (SELECT entity_key, cost, true AS present FROM ledger_rerun) w USING (entity_key)
+LEFT JOIN per_key USING (entity_key)
+WHERE o.present IS NULL OR w.present IS NULL OR o.cost IS DISTINCT FROM w.cost OR ids_added > 0 OR ids_removed > 0
+"""

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from metercraft.config import DEFAULTS, BillingSettings
 from metercraft.functions import billing as B
+from metercraft.functions import timecols as TC
 from metercraft.operators import billing as OB
-from metercraft.plans.parsed_sql import PARSED_MESSAGES_CTE
+from metercraft.operators.prices import with_period_prices
+from metercraft.plans.parsed_sql import ACCEPTED_CTE, PARSED_MESSAGES_CTE
 from metercraft.session import use_utc
 from metercraft.sources.tables import Tables
 
@@ -284,3 +286,56 @@ RATED_LEDGER_SQL = RATED_BILL_SQL.replace(
     "FROM windowed WHERE message_time < window_end + INTERVAL 10 MINUTE\n"
     "    GROUP BY window_start, subscription_id, event_name, workflow_name",
 )
+
+
+def price_correction_job(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
+    """What customers are owed or owe for events billed before their price was entered."""
+    t, events = _billable(spark, data_dir)
+    billed = OB.accepted(OB.with_window(events, settings.window_ms), settings.lateness_ms)
+    priced = with_period_prices(
+        billed.select("message_id", "message_time", "event_time", *KEYS),
+        t.rate_periods(),
+        {"billed": F.col("entered_at") <= F.col("message_time"), "correct": F.lit(True)},
+    )
+    default = F.lit(settings.unit_cost).cast(B.PRICE_TYPE)
+    both = priced.select(
+        TC.billing_cycle(F.col("event_time")).alias("billing_cycle"),
+        *KEYS,
+        F.coalesce("billed", default).alias("billed"),
+        F.coalesce("correct", default).alias("correct"),
+    )
+    sums = both.where("billed != correct").groupBy("billing_cycle", *KEYS).agg(
+        F.count(F.lit(1)).alias("corrected_events"), F.sum("billed").alias("billed"), F.sum("correct").alias("correct")
+    )
+    return sums.select(
+        "billing_cycle",
+        *KEYS,
+        "corrected_events",
+        F.col("billed").cast("double").alias("billed_cost"),
+        F.col("correct").cast("double").alias("correct_cost"),
+        (F.col("correct") - F.col("billed")).cast("double").alias("adjustment"),
+    )
+
+
+# The price row of an event `a` that was entered last among those valid at its time.
+PERIOD_PRICE_SQL = """
+    SELECT arg_max(p.unit_cost, (p.entered_at, p.period_id)) FROM rate_periods p
+    WHERE p.subscription_id = a.subscription_id AND p.event_name = a.event_name
+      AND p.workflow_name = a.workflow_name AND p.unit_cost IS NOT NULL
+      AND p.valid_from <= timezone('UTC', a.event_time)
+      AND (p.valid_to IS NULL OR p.valid_to > timezone('UTC', a.event_time))"""
+
+PRICE_CORRECTION_JOB_SQL = (
+    PARSED_MESSAGES_CTE
+    + ACCEPTED_CTE
+    + f""", priced AS (
+    SELECT a.*, coalesce(({PERIOD_PRICE_SQL}), 1050.0000) AS correct,
+           coalesce(({PERIOD_PRICE_SQL} AND p.entered_at <= timezone('UTC', a.message_time)), 1050.0000) AS billed
+    FROM accepted a
+)
+SELECT strftime(event_time, '%m-%Y') AS billing_cycle, subscription_id, event_name, workflow_name,
+       count(*)::BIGINT AS corrected_events, sum(billed)::DOUBLE AS billed_cost, sum(correct)::DOUBLE AS correct_cost,
+       (sum(correct) - sum(billed))::DOUBLE AS adjustment
+FROM priced WHERE billed <> correct GROUP BY ALL
+"""
+)

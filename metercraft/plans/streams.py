@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metercraft.config import DEFAULTS, BillingSettings
 from metercraft.operators import billing as OB
-from metercraft.plans.bills import SHORT_WINDOW_BILLING_SQL
+from metercraft.plans.bills import BILLING_EXPORT_SQL, SHORT_WINDOW_BILLING_SQL
 from metercraft.plans.bills import MONTHLY_INVOICE_SQL as _MONTHLY_INVOICE_SQL
 from metercraft.plans.ingest import REJECT_LINES_SQL
 from metercraft.plans.lateness import LIVE_LEDGER_SQL
-from metercraft.plans.parsed_sql import PARSED_MESSAGES_CTE
+from metercraft.plans.parsed_sql import ACCEPTED_CTE, PARSED_MESSAGES_CTE
+from metercraft.plans.rates import PERIOD_PRICE_SQL
 from metercraft.session import new_work_dir, use_utc
 from metercraft.sources.tables import Tables, table_path
 from metercraft.streaming import jobs as J
+from metercraft.streaming import service as S
 
 
 def _setup(spark: SparkSession, data_dir: str, purpose: str) -> tuple[Tables, str, J.StreamPaths]:
@@ -134,3 +136,115 @@ def approx_active_users_stream(spark: SparkSession, data_dir: str, settings: Bil
         spark, source, paths, settings, state_partitions=settings.state_partitions
     )
     return J.active_user_estimates(spark, sketches)
+
+
+def metering_service_job(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
+    """Control totals of every table that the whole metering service keeps from one message stream."""
+    t, source, paths = _setup(spark, data_dir, "metering-service")
+    return S.control_totals(spark, S.metering_service(spark, source, t.catalog(), paths, settings))
+
+
+METERING_SERVICE_JOB_SQL = f"""
+SELECT 'MeteredEvent' AS output, count(*)::BIGINT AS records, NULL::DOUBLE AS cost FROM ({ARCHIVE_JOB_SQL})
+UNION ALL
+SELECT 'BillingRecord', count(*), coalesce(sum(Cost), 0.0) FROM ({BILLING_EXPORT_SQL})
+UNION ALL
+SELECT 'Invoice', count(*), coalesce(sum(cost), 0.0) FROM ({LIVE_LEDGER_SQL})
+UNION ALL
+SELECT 'Ledger', count(*), coalesce(sum(cost), 0.0) FROM ({LIVE_LEDGER_SQL})
+UNION ALL
+SELECT 'Rejects', count(*), NULL FROM ({REJECT_LINES_SQL})
+"""
+
+
+def rated_ledger_job(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
+    """The live ledger with each event at the negotiated price valid at its event time."""
+    t, source, paths = _setup(spark, data_dir, "rated-ledger")
+    table = S.rated_ledger(spark, source, t.catalog(), t.rate_periods(), paths, settings)
+    return S.read_stored(spark, table, S.RATED_BILL_SCHEMA)
+
+
+RATED_LEDGER_JOB_SQL = (
+    PARSED_MESSAGES_CTE
+    + ACCEPTED_CTE
+    + f", priced AS (SELECT a.*, ({PERIOD_PRICE_SQL}) AS price FROM accepted a)"
+    + r"""
+SELECT window_start, window_end, strftime(window_start, '%m-%Y') AS billing_cycle,
+       strftime(window_start, '%Y-%m-%d %H:%M:%S.%g') || strftime(window_start, '%m-%Y') AS billing_cycle_id,
+       strftime(window_start, '%Y-%m-%d %H:%M:%S.%g') || strftime(window_start, '%m-%Y') || ','
+           || subscription_id || ',' || event_name || ',' || workflow_name AS entity_key,
+       subscription_id, event_name, workflow_name, count(*)::BIGINT AS event_count,
+       count(price)::BIGINT AS priced_events, sum(coalesce(price, 1050.0000))::DOUBLE AS cost,
+       string_agg(id, ',' ORDER BY id) AS ids
+FROM priced GROUP BY window_start, window_end, subscription_id, event_name, workflow_name
+"""
+)
+
+
+def subscription_cycle_invoice_job(
+    spark: SparkSession,
+    data_dir: str,
+    zone: str = "America/Chicago",
+    lateness_ms: int = DEFAULTS.month_lateness_ms,
+    settings: BillingSettings = DEFAULTS,
+) -> DataFrame:
+    """Invoices by each subscription's own monthly cycle, in a named time zone."""
+    t, source, paths = _setup(spark, data_dir, "cycle-invoices")
+    table = S.subscription_cycle_invoices(
+        spark, source, t.catalog(), t.subscriptions(), paths, zone, lateness_ms, settings
+    )
+    return S.read_stored(spark, table, S.CYCLE_INVOICE_SCHEMA)
+
+
+# Tries the cycle start of the event's month and of the months beside it; the event
+# belongs to the one cycle that holds its day.
+SUBSCRIPTION_CYCLE_INVOICE_JOB_SQL = (
+    PARSED_MESSAGES_CTE
+    + """
+, local AS (
+    SELECT b.*, (timezone('America/Chicago', timezone('UTC', b.event_time)))::DATE AS day,
+           coalesce(day(timezone('America/Chicago', s.opened_at)), 1) AS first_day
+    FROM billable b LEFT JOIN subscriptions s USING (subscription_id)
+),
+months AS (
+    SELECT *, (date_trunc('month', day) + to_months(k::INTEGER))::DATE AS this_month,
+           (date_trunc('month', day) + to_months(k::INTEGER + 1))::DATE AS next_month
+    FROM local, range(-1, 1) r(k)
+),
+cycles AS (
+    SELECT *, this_month + (least(first_day, day(last_day(this_month))) - 1)::INTEGER AS cycle_start,
+           next_month + (least(first_day, day(last_day(next_month))) - 1)::INTEGER AS next_start
+    FROM months
+)
+SELECT cycle_start, subscription_id, event_name, workflow_name, count(*)::BIGINT AS event_count,
+       (count(*) * 1050.0)::DOUBLE AS cost
+FROM cycles
+WHERE day >= cycle_start AND day < next_start
+  AND timezone('UTC', message_time) < timezone('America/Chicago', next_start::TIMESTAMP) + INTERVAL 72 HOUR
+GROUP BY cycle_start, subscription_id, event_name, workflow_name
+"""
+)
+
+
+def spend_alert_job(
+    spark: SparkSession, data_dir: str, limit: float = 31500.0, settings: BillingSettings = DEFAULTS
+) -> DataFrame:
+    """When each subscription's charge for a month reached the spending limit."""
+    t, source, paths = _setup(spark, data_dir, "spend-alerts")
+    return S.read_stored(spark, S.spend_alerts(spark, source, t.catalog(), paths, limit, settings), S.ALERT_SCHEMA)
+
+
+SPEND_ALERT_JOB_SQL = (
+    PARSED_MESSAGES_CTE
+    + ACCEPTED_CTE
+    + r"""
+, running AS (
+    SELECT subscription_id, strftime(event_time, '%m-%Y') AS billing_cycle, message_time,
+           count(*) OVER (PARTITION BY subscription_id, strftime(event_time, '%m-%Y') ORDER BY message_time) AS n
+    FROM accepted
+)
+SELECT subscription_id, billing_cycle, min(message_time) AS reached_at, min(n)::BIGINT AS event_count,
+       (min(n) * 1050.0)::DOUBLE AS cost
+FROM running WHERE n * 1050.0 >= 31500.0 GROUP BY subscription_id, billing_cycle
+"""
+)

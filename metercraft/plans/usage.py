@@ -9,7 +9,7 @@ users, the quantile summary of ``percentile_approx`` for delays).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metercraft.config import DEFAULTS, BillingSettings
@@ -495,3 +495,58 @@ SELECT subscription_id, family, strftime(started_at, '%m-%Y') AS billing_cycle,
 FROM d GROUP BY 1, 2, 3
 """
 )
+
+
+def peak_open_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most workflow runs each subscription had open at once in each month."""
+    return peaks_of(workflow_durations(spark, data_dir).where(F.col("duration_ms") > 0))
+
+
+def peaks_of(runs: DataFrame) -> DataFrame:
+    """Per subscription and month, the runs started and the most that were open at the start of one.
+
+    Starts count up and ends count down. Days are added up first and carried into
+    the hours-long running count of each day, so that a busy subscription is split by day.
+    """
+    changes = runs.select("subscription_id", F.inline(F.array(
+        F.struct(F.col("started_at").alias("at"), F.lit(1).alias("starts"), F.lit(1).alias("n")),
+        F.struct(F.col("ended_at").alias("at"), F.lit(0).alias("starts"), F.lit(-1).alias("n")),
+    )))
+    instants = changes.groupBy("subscription_id", F.to_date("at").alias("day"), "at").agg(
+        F.sum("starts").alias("starts"), F.sum("n").alias("n")
+    )
+    days = instants.groupBy("subscription_id", "day").agg(F.sum("n").alias("day_n"))
+    before = Window.partitionBy("subscription_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("subscription_id", "day", F.coalesce(F.sum("day_n").over(before), F.lit(0)).alias("carried"))
+    within = Window.partitionBy("subscription_id", "day").orderBy("at")
+    opened = instants.withColumn("n", F.sum("n").over(within)).join(carried, ["subscription_id", "day"])
+    starts = opened.where(F.col("starts") > 0).withColumn("open", F.col("n") + F.col("carried"))
+    peak = F.max(F.struct("open", (-F.unix_micros("at")).alias("earliest")))
+    months = starts.groupBy("subscription_id", TC.month_start(F.col("at")).alias("month_start")).agg(
+        F.sum("starts").alias("runs"), peak.alias("peak")
+    )
+    return months.select(
+        "subscription_id",
+        "month_start",
+        "runs",
+        F.col("peak.open").alias("peak_runs"),
+        F.timestamp_micros(-F.col("peak.earliest")).alias("peak_at"),
+    )
+
+
+PEAK_OPEN_RUNS_SQL = (
+    PARSED_MESSAGES_CTE
+    + RUNS_CTE
+    + """
+, timed_runs AS (SELECT * FROM runs WHERE starts > 0 AND ends > 0 AND ended_at > started_at),
+open_runs AS (
+    SELECT a.subscription_id, a.started_at, a.correlation_id, a.family, count(*) AS n
+    FROM timed_runs a JOIN timed_runs b
+      ON b.subscription_id = a.subscription_id AND b.started_at <= a.started_at AND b.ended_at > a.started_at
+    GROUP BY ALL
+)
+SELECT subscription_id, date_trunc('month', started_at) AS month_start, count(*)::BIGINT AS runs,
+       max(n)::BIGINT AS peak_runs, arg_min(started_at, (-n, started_at)) AS peak_at
+FROM open_runs GROUP BY 1, 2
+"""
+)

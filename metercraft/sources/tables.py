@@ -66,12 +66,27 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 
+PERIOD_SCHEMA = T.StructType(
+    [
+        T.StructField("period_id", T.LongType()),
+        T.StructField("subscription_id", T.StringType()),
+        T.StructField("event_name", T.StringType()),
+        T.StructField("workflow_name", T.StringType()),
+        T.StructField("unit_cost", T.DecimalType(18, 4)),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+        T.StructField("entered_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "usage_lines": MESSAGE_SCHEMA,
     "event_catalog": CATALOG_SCHEMA,
     "subscriptions": SUBSCRIPTION_SCHEMA,
     "rate_cards": RATE_SCHEMA,
     "ledger_entities": LEDGER_SCHEMA,
+    "ledger_rerun": LEDGER_SCHEMA,
+    "rate_periods": PERIOD_SCHEMA,
 }
 
 
@@ -106,3 +121,9 @@ class Tables:
 
     def stored_ledger(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "ledger_entities")
+
+    def rerun_ledger(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "ledger_rerun")
+
+    def rate_periods(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "rate_periods")

@@ -9,7 +9,9 @@ import os
 
 import duckdb
 
-TABLES = ("usage_lines", "event_catalog", "subscriptions", "rate_cards", "ledger_entities")
+TABLES = (
+    "usage_lines", "event_catalog", "subscriptions", "rate_cards", "ledger_entities", "ledger_rerun", "rate_periods"
+)
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

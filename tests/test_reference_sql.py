@@ -73,6 +73,13 @@ CASES = [
     (streams.monthly_invoice_job, streams.MONTHLY_INVOICE_JOB_SQL),
     (streams.final_bills_stream, streams.FINAL_BILLS_STREAM_SQL),
     (streams.backfill_then_stream, streams.BACKFILL_THEN_STREAM_SQL),
+    (streams.metering_service_job, streams.METERING_SERVICE_JOB_SQL),
+    (streams.rated_ledger_job, streams.RATED_LEDGER_JOB_SQL),
+    (streams.subscription_cycle_invoice_job, streams.SUBSCRIPTION_CYCLE_INVOICE_JOB_SQL),
+    (streams.spend_alert_job, streams.SPEND_ALERT_JOB_SQL),
+    (rates.price_correction_job, rates.PRICE_CORRECTION_JOB_SQL),
+    (ledger.ledger_snapshot_diff, ledger.LEDGER_SNAPSHOT_DIFF_SQL),
+    (usage.peak_open_runs, usage.PEAK_OPEN_RUNS_SQL),
     (stages.event_time, stages.EVENT_TIME_SQL),
     (stages.tumbling_window, stages.TUMBLING_WINDOW_SQL),
     (stages.billing_key, stages.BILLING_KEY_SQL),
