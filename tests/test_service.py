@@ -25,12 +25,11 @@ def test_service_started_twice_loses_and_repeats_nothing(spark, tmp_path):
     tables = {name: f"{out}/tables/test_{name}" for name in ("MeteredEvent", "BillingRecord", "Invoice", "Ledger", "Rejects")}
     assert as_set(S.read_stored(spark, tables["Ledger"], S.BILL_SCHEMA)) == as_set(batch_ledger(spark, source))
     totals = {r.output: (r.records, r.cost) for r in S.control_totals(spark, tables).collect()}
-    # Nine events, two of them too late for the ledger; g and a came twice. d and c share no 2-minute
-    # window with other events, a and i are alone in theirs too, as are all others.
+    # Nine messages parse, each sent in a 2-minute window of its own; two come too late for the ledger.
     assert totals == {
         "MeteredEvent": (9, None),
         "Rejects": (1, None),
-        "BillingRecord": (8, 9 * 1050.0),
+        "BillingRecord": (9, 9 * 1050.0),
         "Invoice": (3, 7 * 1050.0),
         "Ledger": (3, 7 * 1050.0),
     }
