@@ -505,8 +505,8 @@ def peak_open_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def peaks_of(runs: DataFrame) -> DataFrame:
     """Per subscription and month, the runs started and the most that were open at the start of one.
 
-    Starts count up and ends count down. Days are added up first and carried into
-    the hours-long running count of each day, so that a busy subscription is split by day.
+    Starts count up and ends count down. Whole days are added up first and
+    carried into the running count of each day, so that a busy subscription is split by day.
     """
     changes = runs.select("subscription_id", F.inline(F.array(
         F.struct(F.col("started_at").alias("at"), F.lit(1).alias("starts"), F.lit(1).alias("n")),
