@@ -1,11 +1,14 @@
 """Score documents by how much better a target domain's language model predicts them than a general one.
 
-Both models see texts as symbols from one vocabulary of 32: the letters a to z,
-space, digits, sentence marks, other marks, line feeds, and bytes beyond ASCII.
-They are matched: each predicts a symbol from the three before it, is smoothed
-in the same way, and is counted over all texts it stands for. A document's
-score is its mean loss under the general model less that under the target
-model, so documents like the target score above zero.
+Both models see texts as tokens of one vocabulary. They are matched: each
+predicts a token from the one before it, is smoothed in the same way, and is
+counted over all texts it stands for. What a document itself adds to the counts
+is taken off before it is scored, so one that a model has learned from is no
+better known to it than others. A document's score is its mean loss under the
+general model less that under the target model.
+
+The counts of token pairs grow with the corpus and stay a table. Documents are
+dealt into chunks; each chunk gets the counts of the pairs that it has.
 """
 
 from __future__ import annotations
@@ -14,101 +17,121 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metercraft.llm.store import table
-from metercraft.llm.words import blocks, split_words
+from metercraft.llm.store import stored, table
+from metercraft.llm.tokens import encoder, tokenizer_path, with_end
+from metercraft.llm.words import blocks
 
-ORDER = 4
-SYMBOLS = 32
 SMOOTHING = 4.0
-MARK, SENTENCE_MARK, DIGIT, LINE, BEYOND, SPACE = range(26, 32)
-SYMBOL_OF = np.full(256, MARK, np.uint32)
-SYMBOL_OF[list(b"abcdefghijklmnopqrstuvwxyz")] = SYMBOL_OF[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")] = np.arange(26)
-SYMBOL_OF[list(b".,;:!?")], SYMBOL_OF[list(b"0123456789")] = SENTENCE_MARK, DIGIT
-SYMBOL_OF[10], SYMBOL_OF[128:], SYMBOL_OF[list(b" \t\r\v\f")] = LINE, BEYOND, SPACE
+TOKEN_BITS = 32
+LOSSES = "doc_id long, n_tokens long, target_loss double, general_loss double, score double"
 
 
-def ngrams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each block of texts: its first index, the code of each symbol with the three before it, and where texts start.
+def token_pairs(ids: pa.Array, kind: np.dtype, mark: int) -> tuple[np.ndarray, np.ndarray]:
+    """The code of each token with the one before it, and where texts start. ``mark`` stands around each text."""
+    starts = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy(), dtype=np.int64)]) // kind.itemsize
+    tokens, starts = with_end(np.frombuffer(b"".join(ids.to_pylist()), kind).astype(np.int64), starts, mark)
+    # Every text ends with the mark, so the next one has it before its first token.
+    return np.roll(tokens, 1) << TOKEN_BITS | tokens, starts
 
-    A text begins as if after line feeds.
-    """
-    for begin, part in blocks(texts):
-        words = split_words(part)
-        data, start = np.frombuffer(words.data, np.uint8)[: words.text_start[-1]].copy(), words.text_start
-        data[words.feeds] = 10
-        symbols = SYMBOL_OF[data]
-        codes = symbols.copy()
-        place = np.arange(len(data)) - np.repeat(start[:-1], np.diff(start))
-        for back in range(1, ORDER):
-            before = np.full(len(data), LINE, np.uint32)
-            before[back:] = symbols[:-back] if back < len(data) else symbols[:0]
-            codes += np.where(place >= back, before, np.uint32(LINE)) * np.uint32(SYMBOLS**back)
-        yield begin, codes, start
-
-
-def ngram_counts(texts: DataFrame) -> DataFrame:
-    """``(code, target, general)``: how often each n-gram occurs in target texts and in all. ``texts`` has text and is_target."""
+
+def chunked_ids(documents: DataFrame, target: DataFrame, path: str) -> DataFrame:
+    """``(chunk, doc_id, is_target, ids)``: the token ids of each text, in chunks of a few megabytes."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, ids, starts in encoder(path).encode(batch.column("text")):
+                found = pa.array([ids[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(begin, len(found)), found], ["doc_id", "ids"])
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for begin, part in blocks(batch.column("ids")):
+                rows = batch.slice(begin, len(part))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), chunk)), *rows.columns], ["chunk", *rows.schema.names])
+                chunk += 1
+
+    ids = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids binary")
+    # The list of targets grows with the corpus, so it is merged at any size and never sent to every task.
+    marked = ids.join(target.select("doc_id", F.lit(True).alias("is_target")).distinct().hint("merge"), "doc_id", "left")
+    marked = marked.select("doc_id", F.coalesce("is_target", F.lit(False)).alias("is_target"), "ids")
+    return marked.mapInArrow(number, "chunk long, doc_id long, is_target boolean, ids binary")
+
+
+def pair_counts(texts: DataFrame, kind: np.dtype, mark: int) -> DataFrame:
+    """``(chunk, code, target, general)``: how often each chunk has a pair in target texts and in all."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, SYMBOLS**ORDER), np.int64)
         for batch in batches:
-            is_target = batch.column("is_target").to_numpy(zero_copy_only=False)
-            for begin, codes, start in ngrams(batch.column("text")):
-                target = np.repeat(is_target[begin : begin + len(start) - 1], np.diff(start))
-                total[0] += np.bincount(codes[target], minlength=total.shape[1])
-                total[1] += np.bincount(codes, minlength=total.shape[1])
-        seen = np.flatnonzero(total[1])
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[0, seen]), pa.array(total[1, seen])], ["code", "target", "general"])
+            chunk = batch.column("chunk").to_numpy()
+            edges = np.flatnonzero(np.diff(chunk, prepend=-1, append=-1))
+            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                codes, starts = token_pairs(batch.column("ids").slice(a, b - a), kind, mark)
+                is_target = np.repeat(batch.column("is_target").slice(a, b - a).to_numpy(zero_copy_only=False), np.diff(starts))
+                found, place = np.unique(codes, return_inverse=True)
+                times = [np.bincount(some, minlength=len(found)) for some in (place[is_target], place)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), chunk[a])), *map(pa.array, (found, *times))], ["chunk", "code", "target", "general"])
+
+    return texts.mapInArrow(counts, "chunk long, code long, target long, general long")
+
 
-    partial = texts.mapInArrow(counts, "code int, target long, general long")
-    return partial.groupBy("code").agg(F.sum("target").alias("target"), F.sum("general").alias("general"))
+def text_losses(codes: np.ndarray, starts: np.ndarray, own: np.ndarray, known: np.ndarray, pairs: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Summed loss of each text in bits.
 
+    ``pairs`` and ``tokens`` are a model's counts, of the pairs ``known`` (in order) and of
+    each token; ``own`` tells which texts they include.
+    """
+    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    found, times = np.unique(text * len(known) + np.searchsorted(known, codes), return_counts=True)
+    text_of, pair = np.divmod(found, len(known))
+    used, uses = np.unique(text * len(tokens) + (codes & ((1 << TOKEN_BITS) - 1)), return_counts=True)
+    before, token = known[pair] >> TOKEN_BITS, known[pair] & ((1 << TOKEN_BITS) - 1)
+    mine = own[text_of]
+
+    def others(of: np.ndarray) -> np.ndarray:
+        return tokens[of] - mine * uses[np.searchsorted(used, text_of * len(tokens) + of)]
 
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Loss of each n-gram's last symbol in bits, smoothed by the shorter n-grams it ends with."""
-    chance = np.full(1, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        # The last symbol has the lowest digit, so the n-grams of this order are the codes' lowest digits.
-        seen = counts.reshape(-1, SYMBOLS**order).sum(axis=0).reshape(-1, SYMBOLS)
-        shorter = np.tile(chance, SYMBOLS).reshape(-1, SYMBOLS)
-        chance = ((seen + SMOOTHING * shorter) / (seen.sum(axis=1, keepdims=True) + SMOOTHING)).reshape(-1)
-    return -np.log2(chance)
+    alone = (others(token) + SMOOTHING / len(tokens)) / (tokens.sum() - mine * np.diff(starts)[text_of] + SMOOTHING)
+    chance = (pairs[pair] - mine * times + SMOOTHING * alone) / (others(before) + SMOOTHING)
+    return np.bincount(text_of, -times * np.log2(chance), len(starts) - 1)
 
 
 def with_domain_loss(documents: DataFrame, target: DataFrame) -> DataFrame:
-    """``(doc_id, n_symbols, target_loss, general_loss, score)`` of each row of ``documents``.
+    """``(doc_id, n_tokens, target_loss, general_loss, score)`` of each row of ``documents``.
 
     The target model learns from the documents whose doc_id is in ``target``, the general one from all.
-    A null or empty text has no symbols, no losses and the score zero.
+    A null or empty text has no tokens, no losses and the score zero.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    # The list of targets grows with the corpus, so it is merged at any size and never sent to every task.
-    marked = texts.join(target.select("doc_id", F.lit(True).alias("is_target")).distinct().hint("merge"), "doc_id", "left")
-    found = ngram_counts(marked.select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))).toArrow()
-    counts = np.zeros((2, SYMBOLS**ORDER))
-    codes = found.column("code").to_numpy()
-    counts[:, codes] = found.column("target").to_numpy(), found.column("general").to_numpy()
-    # Both tables have one number for each of the 32 ** 4 n-grams, whatever the corpus.
-    sent = documents.sparkSession.sparkContext.broadcast(np.stack([losses(count) for count in counts]).astype(np.float32))
-
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            total, size = np.zeros((2, len(batch))), np.zeros(len(batch), np.int64)
-            for begin, codes, start in ngrams(batch.column("text")):
-                here = slice(begin, begin + len(start) - 1)
-                size[here] = np.diff(start)
-                for model in range(2):
-                    reach = np.concatenate([[0.0], np.cumsum(sent.value[model][codes], dtype=np.float64)])
-                    total[model, here] = reach[start[1:]] - reach[start[:-1]]
-            none = size == 0
-            mean = total / np.maximum(size, 1)
-            columns = [pa.array(size), *(pa.array(loss, mask=none) for loss in mean), pa.array(mean[1] - mean[0])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_symbols", "target_loss", "general_loss", "score"])
-
-    return texts.mapInArrow(scores, "doc_id long, n_symbols long, target_loss double, general_loss double, score double")
+    path = tokenizer_path()
+    kind, mark = encoder(path).kind, encoder(path).tokenizer.get_vocab_size()
+    texts = stored(chunked_ids(documents, target, path), "token-chunks")
+    found = pair_counts(texts, kind, mark)
+    totals = stored(found.groupBy("code").agg(F.sum("target").alias("target"), F.sum("general").alias("general")), "pair-counts")
+    # One row for each token of the vocabulary, whatever the corpus.
+    single = totals.groupBy(F.shiftright("code", TOKEN_BITS).alias("token")).agg(F.sum("target").alias("target"), F.sum("general").alias("general")).toArrow()
+    tokens = np.zeros((2, mark + 1), np.int64)
+    tokens[:, single.column("token").to_numpy()] = single.column("target").to_numpy(), single.column("general").to_numpy()
+    sent = documents.sparkSession.sparkContext.broadcast(tokens)
+
+    def losses(chunk: pa.Table, counts: pa.Table) -> pa.Table:
+        codes, starts = token_pairs(chunk.column("ids").combine_chunks(), kind, mark)
+        counts = counts.sort_by("code")
+        known, *pairs = (counts.column(name).to_numpy() for name in ("code", "target", "general"))
+        is_target = chunk.column("is_target").to_numpy().astype(np.int64)
+        size = np.diff(starts)
+        total = [text_losses(codes, starts, own, known, *model) for own, *model in zip((is_target, np.ones_like(is_target)), pairs, sent.value)]
+        none = size == 1
+        mean = np.where(none, 0, np.array(total) / size)
+        columns = [pa.array(size - 1), *(pa.array(loss, mask=none) for loss in mean), pa.array(mean[1] - mean[0])]
+        return pa.Table.from_arrays([chunk.column("doc_id"), *columns], [column.split()[0] for column in LOSSES.split(", ")])
+
+    known = found.select("chunk", "code").join(totals, "code")
+    return texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(losses, LOSSES)
 
 
 def domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:

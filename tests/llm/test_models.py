@@ -1,13 +1,14 @@
 """Learned scores on small made-up tables, and nearest neighbours against brute force."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 from texts import documents, odd_texts, prose
 
-from metercraft.llm import domain_loss, neighbours, quality, toxicity
+from metercraft.llm import domain_loss, neighbours, quality, tokens, toxicity
 from metercraft.llm.store import table
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -59,10 +60,37 @@ def test_target_domain_scores_higher(spark):
     assert min(score[110 + i] for i in range(10)) > max(score[200 + i] for i in range(20))
 
 
-def test_loss_tables_are_probabilities():
-    counts = np.random.default_rng(0).integers(0, 3, domain_loss.SYMBOLS**domain_loss.ORDER).astype(float)
-    chances = np.exp2(-domain_loss.losses(counts)).reshape(-1, domain_loss.SYMBOLS)
-    assert np.allclose(chances.sum(axis=1), 1)
+def plain_chances(others, mark):
+    """The chance of a token after another one, learned from the ids of other texts."""
+    pairs = Counter(pair for ids in others for pair in zip([mark, *ids], [*ids, mark]))
+    tokens = Counter(token for ids in others for token in [*ids, mark])
+    alone = lambda token: (tokens[token] + 4 / (mark + 1)) / (tokens.total() + 4)
+    return lambda before, token: (pairs[before, token] + 4 * alone(token)) / (tokens[before] + 4)
+
+
+def test_losses_are_those_of_probabilities_from_other_texts(spark):
+    texts = ["the cat sat on the mat.", "the cat ran", "море и волна", "the cat sat on the mat.", "a mat, a cat", "море"]
+    encoder = tokens.encoder(tokens.tokenizer_path())
+    mark = encoder.tokenizer.get_vocab_size()
+    ids = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    target = {0, 1, 2}
+    got = domain_loss.with_domain_loss(documents(spark, list(enumerate(texts))), spark.createDataFrame([(i,) for i in target], "doc_id long")).collect()
+    assert len(got) == len(texts)
+    for row in got:
+        for learned, loss in ((target, row.target_loss), (set(range(6)), row.general_loss)):
+            chance = plain_chances([ids[i] for i in learned - {row.doc_id}], mark)
+            own = ids[row.doc_id]
+            assert np.isclose(loss, -np.mean([np.log2(chance(*pair)) for pair in zip([mark, *own], [*own, mark])]))
+            assert np.isclose(sum(chance(own[0], token) for token in range(mark + 1)), 1)
+
+
+def test_domains_beyond_ascii_are_told_apart(spark):
+    # Made up for the test: two domains whose texts have no letter of the Latin alphabet, and equal lengths.
+    words = {0: "море волна парус берег".split(), 1: "налог закон право сборы".split()}
+    rows = [(i, " ".join(words[i % 2][(i + k * k) % 4] for k in range(40))) for i in range(40)]
+    target = spark.createDataFrame([(i,) for i in range(0, 20, 2)], "doc_id long")
+    score = {row.doc_id: row.score for row in domain_loss.with_domain_loss(documents(spark, rows), target).collect()}
+    assert min(score[i] for i in range(20, 40, 2)) > 0 > max(score[i] for i in range(21, 40, 2))
 
 
 def test_neighbours_against_brute_force(spark):
