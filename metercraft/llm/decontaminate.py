@@ -1,7 +1,8 @@
 """Find passages of a benchmark in a corpus.
 
 A document holds a benchmark item if some run of its words, as long as the
-item, has nearly the same five-word shingles. Both are compared by SimHash
+item, has nearly the same five-word shingles; so does a text that is an item
+but for a few missing words. Both are compared by SimHash
 first: 128 bits cut into 16 blocks of eight. Two fingerprints within 31 bits
 differ in at most one bit in some block, so looking up each block, with its
 one-bit neighbours, finds every item within that radius. Shingles of the
@@ -104,13 +105,15 @@ class Items:
         """For each item that a text holds: the item, its first shingle there, its size and the greatest similarity."""
         reach = np.concatenate([[0], np.cumsum(known)])
         for size, items in self.items.items():
-            if len(shingles) < size:
+            # A text shorter than the item is compared as a whole.
+            width = min(size, len(shingles))
+            # Of width + size shingles that are s alike, a part of s / (1 + s) is shared.
+            least = (width + size) * LEAST_SIMILARITY / (1 + LEAST_SIMILARITY)
+            if width < least - 1e-9:
                 continue
-            # Equal sizes share s of 2 * size - s shingles.
-            least = 2 * size * LEAST_SIMILARITY / (1 + LEAST_SIMILARITY)
             best: dict[int, tuple[float, int]] = {}
-            for at in np.flatnonzero(reach[size:] - reach[:-size] >= least - 1e-9).tolist():
-                window = shingles[at : at + size]
+            for at in np.flatnonzero(reach[width:] - reach[:-width] >= least - 1e-9).tolist():
+                window = shingles[at : at + width]
                 near = self.near(size, window)
                 weights = Counter(window.tolist()) if len(near) else None
                 for i in near.tolist():
@@ -118,7 +121,7 @@ class Items:
                     if alike >= LEAST_SIMILARITY and alike > best.get(i, (0.0, 0))[0]:
                         best[i] = (alike, at)
             for i, (alike, at) in best.items():
-                yield items[i], at, size, alike
+                yield items[i], at, width, alike
 
 
 def passes(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
@@ -136,8 +139,8 @@ def passes(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
 def contaminated_windows(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each item that a document holds: its words and bytes there, and how alike they are.
 
-    Items of fewer than five words have no shingle and are not looked for; texts
-    that are null or shorter than an item can't hold it.
+    Items of fewer than five words have no shingle and are not looked for. A text
+    a little shorter than an item holds it if the whole text is nearly the item.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     out = None

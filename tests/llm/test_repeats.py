@@ -88,3 +88,13 @@ def test_benchmark_passages(spark):
     clean = decontaminate.without_benchmark(documents(spark, rows), benchmark)
     assert clean.count() == len(rows) - 2
     assert decontaminate.contaminated_windows(documents(spark, rows), benchmark.limit(0)).count() == 0
+
+
+def test_document_that_is_an_item_cut_short(spark):
+    item = prose(1, 40).split()
+    rows = [(left, " ".join(item[:left])) for left in (39, 36, 30, 6, 4)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {row.doc_id: row for row in decontaminate.contaminated_windows(documents(spark, rows), benchmark).collect()}
+    assert sorted(found) == [36, 39]
+    assert (found[39].first_word, found[39].last_word, found[39].similarity) == (0, 38, 35 / 36)
+    assert found[39].stop == len(rows[0][1])
