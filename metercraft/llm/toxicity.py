@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -45,6 +46,9 @@ CACHED_WORDS = 400_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
 PAIRED_QUOTES = {"“": "”", "«": "»", "„": "“", "‘": "’"}
+OPENED_BY = {'"': ['"']} | {closing: [opening] for opening, closing in PAIRED_QUOTES.items()}
+# An apostrophe before a letter closes nothing.
+QUOTE_MARKS = re.compile(r'["“”«»„‘\n]|’(?![^\W\d_])')
 
 
 def edits_allowed(letters: int) -> int:
@@ -160,15 +164,31 @@ def learn_terms(documents: list[tuple[set[str], int, str]]) -> list[str]:
     return terms
 
 
-def is_quoted(text: str, start: int, stop: int) -> bool:
-    """Whether quotation marks close around a word on its line; they may touch it."""
-    runs = list(LETTERS.finditer(text, start, stop))
-    start, stop = runs[0].start(), runs[-1].end()
-    before = text[text.rfind("\n", 0, start) + 1 : start][-200:]
-    after = text[stop : stop + 200].split("\n", 1)[0]
-    if before.count('"') % 2 and '"' in after:
-        return True
-    return any(before.rfind(opening) > before.rfind(closing) and closing in after for opening, closing in PAIRED_QUOTES.items())
+def quotations(text: str) -> list[int]:
+    """Where quotations open and close, in turn. Marks pair up within a line, however long; a mark without a partner opens nothing."""
+    pairs: list[tuple[int, int]] = []
+    opened: dict[str, int] = {}
+    for found in QUOTE_MARKS.finditer(text):
+        mark, at = found[0], found.start()
+        if mark == "\n":
+            opened.clear()
+            continue
+        closed = [opened.pop(opening) for opening in OPENED_BY.get(mark, ()) if opening in opened]
+        pairs += [(start, at) for start in closed]
+        if not closed and (mark in PAIRED_QUOTES or mark == '"'):
+            opened.setdefault(mark, at)
+    edges: list[int] = []
+    for start, stop in sorted(pairs):
+        if edges and start <= edges[-1]:
+            edges[-1] = max(edges[-1], stop)
+        else:
+            edges += [start, stop]
+    return edges
+
+
+def is_quoted(text: str, edges: list[int], start: int, stop: int) -> bool:
+    """Whether the letters of a word lie inside a quotation; its marks may touch them."""
+    return bisect(edges, LETTERS.search(text, start, stop).start()) % 2 == 1
 
 
 class ToxicityModel:
@@ -205,12 +225,12 @@ class ToxicityModel:
             owner = np.searchsorted(words.first, at, "right") - 1
             for text in np.unique(owner).tolist():
                 raw = part[text].as_py()
-                data = raw.encode()
+                data, edges = raw.encode(), quotations(raw)
                 found = []
                 for word in at[owner == text].tolist():
                     a, b = (int(place[word] - words.text_start[text]) for place in (words.start, words.end))
                     a, b = len(data[:a].decode("utf-8", "replace")), len(data[:b].decode("utf-8", "replace"))
-                    found.append((word, (*terms[code[word]], is_quoted(raw, a, b))))
+                    found.append((word, (*terms[code[word]], is_quoted(raw, edges, a, b))))
                 yield begin + text, found
 
     def learn_weights(self, documents: list[tuple[set[str], int, str]]) -> None:

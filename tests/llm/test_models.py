@@ -26,6 +26,24 @@ def test_toxic_terms_are_learned_and_misspellings_caught(spark):
     assert toxicity.with_toxicity(documents(spark, []), labels.limit(0)).count() == 0
 
 
+def test_terms_in_long_quotations():
+    # Made up for the test: "blorptard" stands for a term of abuse.
+    model, far = toxicity.ToxicityModel(["blorptard"]), "a friend " * 50
+    cases = {
+        f'"{far}blorptard {far}"': True,
+        f"“{far}blorptard {far}”": True,
+        f'"{far}" you blorptard "{far}"': False,
+        f'"{far}\nblorptard {far}"': False,
+        f'5" blorptard {far}': False,
+        "„a blorptard“ he said": True,
+        "„a friend“ you blorptard ”": False,
+        'say "blorptard"!': True,
+        "‘don’t blorptard’": True,
+    }
+    found = {i: terms[0][1][2] for i, terms in model.occurrences(pa.array(list(cases)))}
+    assert list(found.values()) == list(cases.values())
+
+
 def test_automaton_finds_terms_within_their_edits():
     lexicon = toxicity.Lexicon(["pathetic", "scum", "lowei*"])
     found = {word: lexicon.nearest(word) for word in ("pathetic", "pathetc", "patheticc", "scum", "scam", "loweient", "lowa")}
