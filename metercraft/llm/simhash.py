@@ -31,6 +31,8 @@ from metercraft.llm.words import Words, blocks, split_words
 SHINGLE_WORDS = 3
 MOST_BITS = 2
 SEED = 42
+# Shingles of a block are held as 64 separate bits, so its texts are kept few.
+TEXT_BYTES = 1 << 18
 
 
 def single_spaced(words: Words) -> Words:
@@ -47,7 +49,7 @@ def fingerprints_of(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.n
     from xxhash import xxh64_intdigest
 
     out = np.zeros(len(texts), np.uint64)
-    for begin, part in blocks(texts):
+    for begin, part in blocks(texts, TEXT_BYTES):
         words = split_words(part)
         count = np.diff(words.first)
         spaced = single_spaced(words) if spaces_needed(words) else words
