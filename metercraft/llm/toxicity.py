@@ -274,22 +274,28 @@ def learn(documents: DataFrame, labels: DataFrame, training_size: int = TRAINING
     return model
 
 
-def with_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` with the column ``toxicity``; an input column of that name is replaced."""
+def with_toxicity(documents: DataFrame, labels: DataFrame, column: str = "toxicity") -> DataFrame:
+    """``documents`` with their scores in ``column``; an input column of that name is replaced."""
     texts = documents.select("doc_id", F.col("text").cast("string"))
     sent = documents.sparkSession.sparkContext.broadcast(learn(texts, labels))
 
-    @F.pandas_udf("double")
-    def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pd.Series(sent.value.scores(pa.array(batch, pa.string(), from_pandas=True)))
+            yield pa.array(sent.value.scores(batch))
 
-    return documents.withColumn("toxicity", toxicity(F.col("text").cast("string")))
+    return documents.withColumn(column, toxicity(F.col("text").cast("string")))
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below the threshold."""
-    return with_toxicity(documents, labels).where(F.col("toxicity") < threshold).select(*documents.columns)
+    """The documents that score below the threshold, with all their columns, whatever these are called.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty table stays empty.
+    """
+    score = "toxicity"
+    while score in (name.lower() for name in documents.columns):
+        score += "_"
+    return with_toxicity(documents, labels, score).where(F.col(score) < threshold).drop(score)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
