@@ -15,6 +15,7 @@ from metercraft.llm.store import stored, table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that are not toxic. Null and empty texts stay; rows with one text stay or go together."""
     return toxicity.without_toxic(docs, table(spark, sf_dir, "labels"))
 
 
@@ -25,17 +26,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of which nothing is left but white space go."""
+    """Cut what earlier documents have, and bring ``n_chars`` up to date if there is such a column.
+
+    Documents of which nothing is left but white space go.
+    """
     cut = repeated_text.remove_repeats(docs)
     left = cut.where(F.col("removed").isNull() | F.col("text").rlike(r"\S"))
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that hold no benchmark item. Null and empty texts hold none."""
     return decontaminate.without_benchmark(docs, table(spark, sf_dir, "benchmark")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The pieces of all documents, each with its place in a sequence. A null or empty text is its end token alone."""
     return packing.pack_table(docs)
 
 
