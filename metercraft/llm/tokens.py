@@ -13,7 +13,6 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-import pandas as pd
 
 from metercraft.llm.words import Words, blocks, runs, split_words
 
@@ -70,16 +69,7 @@ class WordEncoder(dict):
         """Ids of all words one after the other, and for each text where its ids start (one more entry: the end)."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        code, distinct = pd.factorize(words.hashes())
-        size = words.end - words.start
-        example = np.zeros(len(distinct), np.int64)
-        example[code[::-1]] = np.arange(len(code))[::-1]
-        data = np.frombuffer(words.data, np.uint8)
-        other = example[code]
-        apart = not np.array_equal(size[other], size) or not np.array_equal(data[runs(words.start[other], size)], data[runs(words.start, size)])
-        if apart:  # two words with one hash
-            example = np.arange(len(size))
-            code = example
+        code, example = words.distinct()
         ids = [self[words.data[a:b]] for a, b in zip(words.start[example].tolist(), words.end[example].tolist())]
         n = np.fromiter(map(len, ids), np.int64, len(ids)) // self.kind.itemsize
         each = n[code]

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -62,6 +63,30 @@ class Words:
             longer = longer[size[longer] > done]
         return out
 
+    def same_as(self, other: np.ndarray) -> bool:
+        """Whether each word i has the same bytes as word ``other[i]``."""
+        size = self.end - self.start
+        if not np.array_equal(size[other], size):
+            return False
+        eight = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
+        head = eight[self.start] & KEEP_BYTES[np.minimum(size, 8)]
+        tail = eight[np.maximum(self.end - 8, self.start)]
+        if not (np.array_equal(head[other], head) and (tail[other] == tail)[size > 8].all()):
+            return False
+        longer = np.flatnonzero(size > 16)
+        data, size = np.frombuffer(self.data, np.uint8), size[longer]
+        return np.array_equal(data[runs(self.start[other[longer]], size)], data[runs(self.start[longer], size)])
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each word a number that equal words share, and for each number the index of a word."""
+        code, found = pd.factorize(self.hashes())
+        example = np.zeros(len(found), np.int64)
+        example[code[::-1]] = np.arange(len(code))[::-1]
+        if self.same_as(example[code]):
+            return code, example
+        # Two words have one hash.
+        return np.arange(len(code)), np.arange(len(code))
+
     def text_of(self) -> np.ndarray:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
