@@ -35,7 +35,7 @@ END_ID = 1
 ROUNDS = 6
 PAIRS_A_ROUND = 4096
 LEAST_COUNT = 8
-PAIR_BITS = np.uint64(32)
+MARK_BITS, ODD = 20, 0x9E3779B1
 
 SHARDS = "part int, shard int, tokens long, doc_ids array<long>, ends array<long>, width int, alphabet binary, pairs binary, lengths binary, symbols binary"
 
@@ -47,7 +47,9 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
     for _ in range(ROUNDS):
         if len(symbols) < 2:
             break
-        codes = (symbols[:-1].astype(np.uint64) << PAIR_BITS) | symbols[1:]
+        # Two symbols side by side as one number, of half the size while symbols are few.
+        bits, kind = (16, np.uint32) if first_symbol + len(pairs) <= 1 << 16 else (32, np.uint64)
+        codes = (symbols[:-1].astype(kind) << kind(bits)) | symbols[1:]
         ordered = np.sort(codes)
         edge = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         count = np.diff(np.append(edge, len(ordered)))
@@ -56,14 +58,21 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
         if not len(often):
             break
         chosen = np.sort(ordered[edge[often]])
-        near = np.minimum(np.searchsorted(chosen, codes), len(chosen) - 1)
-        hit = np.flatnonzero(chosen[near] == codes)
+        # Few places hold a chosen pair, and a table of marks rules out most of the others.
+        slots = (codes * kind(ODD)) >> kind(2 * bits - MARK_BITS)
+        marks = np.zeros(1 << MARK_BITS, bool)
+        marks[(chosen * kind(ODD)) >> kind(2 * bits - MARK_BITS)] = True
+        hit = np.flatnonzero(marks[slots])
+        near = np.minimum(np.searchsorted(chosen, codes[hit]), len(chosen) - 1)
+        same = chosen[near] == codes[hit]
+        hit, near = hit[same], near[same]
         # Of pairs that overlap, every second one is replaced.
         opens = np.concatenate([[True], np.diff(hit) > 1])
         order = np.arange(len(hit))
-        hit = hit[(order - np.maximum.accumulate(np.where(opens, order, 0))) % 2 == 0]
-        made = np.stack([chosen >> PAIR_BITS, chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
-        symbols[hit] = first_symbol + len(pairs) + near[hit]
+        taken = (order - np.maximum.accumulate(np.where(opens, order, 0))) % 2 == 0
+        hit, near = hit[taken], near[taken]
+        made = np.stack([chosen >> kind(bits), chosen & kind((1 << bits) - 1)], axis=1).astype(np.uint32)
+        symbols[hit] = first_symbol + len(pairs) + near
         symbols = np.delete(symbols, hit + 1)
         lengths = np.concatenate([lengths, symbol_lengths(made, lengths, first_symbol).sum(axis=1)])
         pairs = np.concatenate([pairs, made])

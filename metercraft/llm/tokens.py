@@ -8,6 +8,8 @@ then looked up.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import unicodedata
 import zlib
 
@@ -19,6 +21,9 @@ from metercraft.llm.words import Words, blocks, runs, split_words
 CACHED_WORDS = 800_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 MARKS = ".,;:!?"
+# Plain words are cut into letters, single digits and marks; apostrophes and control strings have rules of their own.
+PLAIN_PARTS = re.compile(r"[A-Za-z]+|[0-9]|[^A-Za-z0-9]+")
+SPECIAL = re.compile(r"['\x00-\x20\x7f]|<\|")
 
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
@@ -48,23 +53,32 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.letter = "H" if self.kind.itemsize == 2 else "I"
         self.shown = shown_bytes()
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if text.isascii() and text.isalpha():
             ids = [t.id for t in self.model.tokenize(text.lower())]
-        elif len(text) > 1 and text[-1] in MARKS and text[-2].isascii() and text[-2].isalpha():
-            # Letters and the one mark after them are pieces of their own.
-            self[word] = out = self[word[:-1]] + self[word[-1:]]
+        elif len(text) > 1 and (parts := self.parts(text)):
+            self[word] = out = b"".join([self[part.encode()] for part in parts])
             return out
         elif text.isalpha() and max(text) < "ɐ" and "İ" not in text and unicodedata.is_normalized("NFC", text):
             ids = [t.id for t in self.model.tokenize(text.lower().encode().decode("latin-1").translate(self.shown))]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self[word] = out = np.array(ids, self.kind).tobytes()
+        self[word] = out = struct.pack(f"<{len(ids)}{self.letter}", *ids)
         return out
 
+    def parts(self, text: str) -> list[str]:
+        """The pieces that the tokenizer makes of a word, if they are plain and more than one."""
+        if text.isascii():
+            parts = [] if SPECIAL.search(text) else PLAIN_PARTS.findall(text)
+        else:
+            # Letters and the one mark after them are pieces of their own.
+            parts = [text[:-1], text[-1]] if text[-1] in MARKS and text[-2].isascii() and text[-2].isalpha() else []
+        return parts if len(parts) > 1 else []
+
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words one after the other, and for each text where its ids start (one more entry: the end)."""
         if len(self) > CACHED_WORDS:

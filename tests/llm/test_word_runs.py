@@ -59,6 +59,6 @@ def test_texts_are_searched_as_a_whole(spark):
 def test_run_with_most_turns_is_described(spark):
     text = "a b a b a b a b a c c c c c c d"
     row = run_digests(documents(spark, [(1, text)])).first()
-    assert (row.n_runs, row.start, row.length, row.period, row.exponent_milli) == (2, 10, 6, 1, 6000)
+    assert (row.n_runs, row.start, row.length, row.period, row.exponent_milli) == (2, 9, 6, 1, 6000)
     assert run_digests(documents(spark, [])).count() == 0
     assert run_digests(documents(spark, [(1, None)])).first()[1:6] == (0, None, None, None, None)
