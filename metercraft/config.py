@@ -31,8 +31,9 @@ class BillingSettings:
         accepted into that month's invoice.
     unit_cost: default price per event.
     table_prefix: prefix of output table names.
-    state_partitions: how many parts a new stream's state is split into. A
-        checkpoint keeps this number for life, so set it for the traffic to come.
+    state_partitions: how many parts a new stream's state, or its table of
+        message ids, is split into. A stream keeps this number for life, so set it
+        for the traffic to come.
     """
 
     window_ms: int = 10 * MINUTE_MS

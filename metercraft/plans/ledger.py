@@ -21,7 +21,8 @@ from metercraft.plans.lateness import LIVE_LEDGER_SQL, late_dropped, live_ledger
 from metercraft.plans.parsed_sql import PARSED_MESSAGES_CTE, WINDOW_BILL_SELECT
 from metercraft.session import new_work_dir, use_utc
 from metercraft.sources import sinks
-from metercraft.sources.tables import Tables
+from metercraft.sources.keyed import KeyedTable
+from metercraft.sources.tables import LEDGER_SCHEMA, Tables
 
 STORED_COLUMNS = (
     "entity_key",
@@ -89,10 +90,15 @@ STORED_LEDGER_MERGE_JOB_SQL = MERGE_RECORDS_SQL
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
-    """Write the current bill of every key over the stored ledger, replacing records by key text."""
-    stored = _stored(spark, data_dir)
-    new = live_ledger(spark, data_dir, settings)
-    return OB.upsert_records(stored, new)
+    """Write the current bill of every key over the stored ledger, replacing records by key text.
+
+    The ledger is brought into a table of its own in slices by key; the upsert
+    rewrites the slices that the new bills fall in, and the result is read back.
+    """
+    ledger = KeyedTable(spark, new_work_dir(spark, "keyed-ledger"), LEDGER_SCHEMA, "entity_key")
+    ledger.write(_stored(spark, data_dir).select(*STORED_COLUMNS), 0, lambda stored, new: stored.unionByName(new))
+    ledger.write(live_ledger(spark, data_dir, settings).select(*STORED_COLUMNS), 1, OB.upsert_records)
+    return ledger.read()
 
 
 LEDGER_UPSERT_SQL = (

@@ -23,6 +23,7 @@ from metercraft.plans.rates import PERIOD_PRICE_SQL
 from metercraft.session import new_work_dir, use_utc
 from metercraft.sources.tables import Tables, table_path
 from metercraft.streaming import jobs as J
+from metercraft.streaming import live as L
 from metercraft.streaming import service as S
 
 
@@ -37,7 +38,7 @@ def _setup(spark: SparkSession, data_dir: str, purpose: str) -> tuple[Tables, st
 def ingest_stream(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
     """Raw lines read as a stream, one per message, with their message time."""
     _, source, paths = _setup(spark, data_dir, "ingest-stream")
-    return spark.read.parquet(J.ingest_stream_job(spark, source, paths, state_partitions=settings.state_partitions)).select("message_id", "line", "message_time")
+    return spark.read.parquet(L.ingest_messages(spark, source, paths, settings)).select("message_id", "line", "message_time")
 
 
 INGEST_STREAM_SQL = """
@@ -74,8 +75,7 @@ QUARANTINE_JOB_SQL = REJECT_LINES_SQL
 def billing_job(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
     """The live job over the message stream; returns its final ledger."""
     t, source, paths = _setup(spark, data_dir, "billing-job")
-    outputs = J.billing_job(spark, source, t.catalog(), paths, settings, state_partitions=settings.state_partitions)
-    return J.current_ledger(spark, outputs["ledger"]).select(*OB.BILL_COLUMNS)
+    return L.read_ledger(spark, L.billing_job(spark, source, t.catalog(), paths, settings)["ledger"], settings)
 
 
 BILLING_JOB_SQL = LIVE_LEDGER_SQL
@@ -84,8 +84,7 @@ BILLING_JOB_SQL = LIVE_LEDGER_SQL
 def short_window_job(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
     """The short-window ledger after streaming the whole message table."""
     _, source, paths = _setup(spark, data_dir, "short-window-job")
-    outputs = J.short_window_job(spark, source, paths, settings, state_partitions=settings.state_partitions)
-    return J.current_ledger(spark, outputs["ledger"], key=J.SHORT_LEDGER_KEY).select(*OB.BILL_COLUMNS)
+    return S.read_stored(spark, L.short_window_job(spark, source, paths, settings)["ledger"], S.BILL_SCHEMA)
 
 
 SHORT_WINDOW_JOB_SQL = SHORT_WINDOW_BILLING_SQL

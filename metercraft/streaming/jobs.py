@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: intake, archive, quarantine, live ledger and invoices.
+"""Structured Streaming jobs: archive, quarantine, live ledger and invoices.
 
 Every job reads the message stream with its declared schema, removes
 redelivered copies with Spark's streaming deduplication (state keyed by
@@ -110,30 +110,6 @@ def one_per_message_stream(df: DataFrame, redelivery_horizon: str | None = None)
 # ---------------------------------------------------------------- intake
 
 
-def ingest_stream_job(
-    spark: SparkSession,
-    source: str,
-    paths: StreamPaths,
-    max_files_per_trigger: int | None = None,
-    redelivery_horizon: str | None = None,
-    trigger: dict | None = None,
-    state_partitions: int | None = None,
-) -> str:
-    """Stream raw lines, one per message, stamped with their message time, into an append table."""
-    messages = read_message_stream(spark, source, max_files_per_trigger)
-    distinct = one_per_message_stream(messages, redelivery_horizon).select("message_id", "line", "message_time")
-    out = paths.table("messages")
-    run_available(
-        distinct.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", paths.checkpoint("messages"))
-        .outputMode("append"),
-        trigger=trigger,
-        state_partitions=state_partitions,
-    )
-    return out
-
-
 def archive_job(
     spark: SparkSession,
     source: str,
@@ -378,92 +354,6 @@ def ledger_job(
     return revisions
 
 
-def billing_job(
-    spark: SparkSession,
-    source: str,
-    catalog: DataFrame,
-    paths: StreamPaths,
-    settings: BillingSettings = DEFAULTS,
-    max_files_per_trigger: int | None = None,
-    redelivery_horizon: str | None = None,
-    state_horizon: str | None = None,
-    skew_bound_ms: int | None = None,
-    trigger: dict | None = None,
-    state_partitions: int | None = None,
-) -> dict[str, str]:
-    """The live job: quarantine bad lines, archive every parsed event, keep the 10-minute ledger.
-
-    By default the ledger's state keeps every key (exact for any clock);
-    ``state_horizon`` bounds it (see ``ledger_updates``).
-
-    Three streaming queries share one source definition, each with its own
-    checkpoint, so each output resumes independently after a stop.
-    """
-    args = (max_files_per_trigger, redelivery_horizon)
-    quarantine, q_writer = quarantine_job(spark, source, paths, settings, *args, start=False)
-    archive, a_writer = archive_job(spark, source, paths, settings, *args, start=False)
-    ledger, l_writer = ledger_job(
-        spark,
-        source,
-        catalog,
-        paths,
-        settings,
-        *args,
-        start=False,
-        state_horizon=state_horizon,
-        skew_bound_ms=skew_bound_ms,
-    )
-    run_available(q_writer, a_writer, l_writer, trigger=trigger, state_partitions=state_partitions)
-    return {"quarantine": quarantine, "archive": archive, "ledger": ledger}
-
-
-def short_window_job(
-    spark: SparkSession,
-    source: str,
-    paths: StreamPaths,
-    settings: BillingSettings = DEFAULTS,
-    max_files_per_trigger: int | None = None,
-    redelivery_horizon: str | None = None,
-    trigger: dict | None = None,
-    state_partitions: int | None = None,
-) -> dict[str, str]:
-    """Bill every parsed event in 2-minute windows of message time.
-
-    Feeds its own short-window ledger (its key text cannot tell window lengths
-    apart, so it never shares the 10-minute ledger) and appends every emitted
-    bill to the billing-record export.
-    """
-    messages = read_message_stream(spark, source, max_files_per_trigger)
-    rows = OP.with_event_time(OP.parsed_rows(messages, keep=("message_id", "message_time", "publish_time")))
-    events = one_per_message_stream(
-        rows.select("message_id", "message_time", "publish_time", "id", *OB.KEY_COLUMNS, "event_time"),
-        redelivery_horizon,
-    )
-    windowed = OB.with_window(events, settings.short_window_ms, TC.millis(F.col("message_time"))).withColumn(
-        "billing_cycle", TC.billing_cycle(F.col("event_time"))
-    )
-    updates = windowed.groupBy("window_start", "window_end", "billing_cycle", *OB.KEY_COLUMNS).agg(
-        F.count(F.lit(1)).alias("event_count"), F.collect_list("id").alias("event_ids")
-    )
-    revisions = paths.table(f"{settings.table_prefix}_short_ledger_revisions")
-    export = sinks.table_location(paths.tables, settings.table_prefix, sinks.BILLING_RECORD)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        bills = bill_rows(batch, settings).persist()
-        write_revision(bills, revisions, batch_id)
-        write_revision(sinks.billing_record_rows(bills), export, batch_id)
-        bills.unpersist()
-
-    run_available(
-        updates.writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", paths.checkpoint("short_ledger")),
-        trigger=trigger,
-        state_partitions=state_partitions,
-    )
-    return {"ledger": revisions, "export": export}
-
-
 MONTH_EVENT_SCHEMA = (
     "message_id bigint, id string, subscription_id string, event_name string, workflow_name string, "
     "event_time timestamp, month_start timestamp, batch_id int"
@@ -473,8 +363,6 @@ INVOICE_SCHEMA = (
     "workflow_name string, event_count bigint, cost double, ids string, month_start timestamp"
 )
 
-SHORT_LEDGER_KEY = ("window_start", "billing_cycle", "subscription_id", "event_name", "workflow_name")
-
 
 def monthly_invoice_job(
     spark: SparkSession,
@@ -611,9 +499,9 @@ CLOCK_SCHEMA = "clock_us bigint, batch_id int"
 AT_END = 2**31 - 1
 
 
-def merged_bills(parts: DataFrame, settings: BillingSettings = DEFAULTS) -> DataFrame:
+def merged_bills(parts: DataFrame, settings: BillingSettings = DEFAULTS, key: tuple[str, ...] = LEDGER_KEY) -> DataFrame:
     """One bill per key from bills of separate events: counts added up, ids in one sorted list."""
-    merged = parts.groupBy(*LEDGER_KEY, "window_end").agg(
+    merged = parts.groupBy(*key, "window_end").agg(
         F.sum("event_count").alias("event_count"),
         F.flatten(F.collect_list(F.split("ids", ",", -1))).alias("event_ids"),
     )

@@ -28,6 +28,7 @@ from metercraft.operators.prices import with_period_prices
 from metercraft.plans.lateness import revisions_of
 from metercraft.sources import sinks
 from metercraft.streaming.jobs import StreamPaths, run_available, write_revision
+from metercraft.streaming.message_ids import MessageIds
 from metercraft.streaming.source import read_message_stream
 
 LEDGER = "Ledger"
@@ -108,20 +109,20 @@ def for_new_messages(
     publish: Callable[[DataFrame, int], None],
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    buckets: int = DEFAULTS.state_partitions,
 ) -> None:
     """Call ``publish`` with the messages of each micro-batch that no earlier one had.
 
-    Copies of a message share their publish time, so only ids of the publish days
-    in the batch are looked up. ``source`` is a message folder or any message stream.
+    ``source`` is a message folder or any message stream.
     """
     messages = read_message_stream(spark, source, max_files_per_trigger) if isinstance(source, str) else source
-    ids = paths.table(f"{name}_message_ids")
+    ids = MessageIds(spark, paths.table(f"{name}_message_ids"), buckets)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("publish_day", F.to_date("publish_time")).persist()
-        _, seen = add_batch(spark, rows.select("message_id", "publish_day"), ids, "publish_day", batch_id)
-        fresh = OP.one_per_message(rows).join(seen, ["publish_day", "message_id"], "left_anti").persist()
+        rows = ids.in_buckets(batch)
+        fresh = ids.unseen(rows, batch_id).persist()
         publish(fresh, batch_id)
+        ids.add(rows, batch_id)
         fresh.unpersist()
         rows.unpersist()
 
@@ -198,7 +199,7 @@ def metering_service(
             {tables[LEDGER]: ledger, tables[sinks.INVOICE]: invoice},
         )
 
-    for_new_messages(spark, source, paths, "service", publish, max_files_per_trigger, trigger)
+    for_new_messages(spark, source, paths, "service", publish, max_files_per_trigger, trigger, settings.state_partitions)
     return tables
 
 
@@ -263,7 +264,7 @@ def rated_ledger(
         store = paths.table(f"{settings.table_prefix}_priced_events")
         keep_current(spark, priced, store, "window_day", batch_id, {table: bills})
 
-    for_new_messages(spark, source, paths, "rated_ledger", publish, max_files_per_trigger, trigger)
+    for_new_messages(spark, source, paths, "rated_ledger", publish, max_files_per_trigger, trigger, settings.state_partitions)
     return table
 
 
@@ -315,7 +316,7 @@ def subscription_cycle_invoices(
         store = paths.table(f"{settings.table_prefix}_cycle_counts")
         keep_current(spark, counts, store, "cycle_start", batch_id, {table: invoices})
 
-    for_new_messages(spark, source, paths, "cycle_invoices", publish, max_files_per_trigger, trigger)
+    for_new_messages(spark, source, paths, "cycle_invoices", publish, max_files_per_trigger, trigger, settings.state_partitions)
     return table
 
 
@@ -378,5 +379,5 @@ def spend_alerts(
         store = paths.table(f"{settings.table_prefix}_spend_events")
         keep_current(spark, first_events(events, needed).drop("reached"), store, "billing_cycle", batch_id, {table: alerts})
 
-    for_new_messages(spark, source, paths, "spend_alerts", publish, max_files_per_trigger, trigger)
+    for_new_messages(spark, source, paths, "spend_alerts", publish, max_files_per_trigger, trigger, settings.state_partitions)
     return table
