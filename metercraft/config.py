@@ -21,7 +21,8 @@ DAY_MS = 24 * 60 * MINUTE_MS
 class BillingSettings:
     """Parameters of the billing rules.
 
-    window_ms: length of the live billing window in event time.
+    window_ms: length of the live billing window in event time. It has to divide
+        a day, so that no window has events of two billing months.
     lateness_ms: how long after a window's end (on the message-time clock)
         an event is still accepted into that window's bill.
     short_window_ms: length of the short billing window in message time.
@@ -45,5 +46,9 @@ class BillingSettings:
     table_prefix: str = "metering"
     state_partitions: int = 16
 
+    def __post_init__(self) -> None:
+        if self.window_ms <= 0 or DAY_MS % self.window_ms:
+            raise ValueError(f"a billing window of {self.window_ms} ms does not divide a day")
+
 
 DEFAULTS = BillingSettings()

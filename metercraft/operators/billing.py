@@ -210,6 +210,13 @@ def accepted(events: DataFrame, lateness_ms: int, metric: str | None = None) ->
     return events.where(on_time)
 
 
+def too_late(events: DataFrame, lateness_ms: int) -> DataFrame:
+    """Events that ``accepted`` leaves out, with how long after their window's end they came."""
+    late = events.where(F.col("message_time") >= TC.plus_ms(F.col("window_end"), lateness_ms))
+    lateness = (TC.millis(F.col("message_time")) - TC.millis(F.col("window_end"))).alias("lateness_ms")
+    return late.select("message_id", "id", *KEY_COLUMNS, "event_time", "window_start", "message_time", lateness)
+
+
 def accepted_window_bill(
     events: DataFrame,
     lateness_ms: int,

@@ -7,10 +7,11 @@ reads and merges add up, so nothing is kept in streaming state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metercraft.config import DEFAULTS, BillingSettings
+from metercraft.functions import billing as B
 from metercraft.operators import billing as OB
 from metercraft.operators import parse as OP
 from metercraft.sources import sinks
@@ -50,12 +51,14 @@ def billing_job(
 ) -> dict[str, str]:
     """Quarantine bad lines, archive every parsed event and keep the 10-minute ledger; returns each table's folder.
 
-    All three come from the same micro-batches. The ledger is stored as partial
-    bills; ``read_ledger`` gives the current one.
+    All tables come from the same micro-batches. The ledger is stored as partial
+    bills; ``read_ledger`` gives the current one and ``ledger_changes`` how it came
+    about. Billable events that came too late for it are in the table ``late``.
     """
     tables = {
         "quarantine": sinks.table_location(paths.tables, settings.table_prefix, QUARANTINE),
         "archive": sinks.table_location(paths.tables, settings.table_prefix, sinks.ARCHIVE),
+        "late": sinks.table_location(paths.tables, settings.table_prefix, "LateEvent"),
         "ledger": sinks.table_location(paths.tables, settings.table_prefix, "LedgerPart"),
     }
 
@@ -66,6 +69,7 @@ def billing_job(
         events = parsed.where("reason IS NULL")
         write_revision(sinks.archive_rows(events), tables["archive"], batch_id)
         billable = OP.with_event_time(OB.billable_filter(events, catalog))
+        write_revision(OB.too_late(OB.with_window(billable, settings.window_ms), settings.lateness_ms), tables["late"], batch_id)
         bills = OB.accepted_window_bill(billable, settings.lateness_ms, settings)
         add_tiered(bills, tables["ledger"], batch_id, lambda parts: merged_bills(parts, settings))
         parsed.unpersist()
@@ -79,6 +83,23 @@ def read_ledger(spark: SparkSession, path: str, settings: BillingSettings = DEFA
     return read_tiered(spark, path, BILL_SCHEMA, lambda parts: merged_bills(parts, settings)).select(*OB.BILL_COLUMNS)
 
 
+def ledger_changes(spark: SparkSession, path: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
+    """How each micro-batch changed a bill: the events it added, and the cost before and after.
+
+    A key's added events, over all its changes, are those of its current bill.
+    """
+    parts = spark.read.schema(f"{BILL_SCHEMA}, batches int, last int").parquet(path).where("batches = 1")
+    count = F.sum("event_count").over(Window.partitionBy(*LEDGER_KEY).orderBy("last"))
+    return parts.select(
+        *LEDGER_KEY,
+        F.col("last").alias("batch_id"),
+        F.col("event_count").alias("added_events"),
+        F.col("ids").alias("added_ids"),
+        B.cost(count - F.col("event_count"), settings.unit_cost).alias("cost_before"),
+        B.cost(count, settings.unit_cost).alias("cost_after"),
+    )
+
+
 def short_window_job(
     spark: SparkSession,
     source: str,

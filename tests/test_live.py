@@ -6,6 +6,7 @@ import re
 import pytest
 from test_streaming import FILES, as_set, batch_ledger, catalog, minute, write_file
 
+from metercraft.config import BillingSettings
 from metercraft.operators import billing as OB
 from metercraft.sources.keyed import KeyedTable
 from metercraft.sources.tables import LEDGER_SCHEMA, MESSAGE_SCHEMA
@@ -43,6 +44,13 @@ def test_ledger_over_many_small_batches(spark, tmp_path):
     forget_last_commit(paths.checkpoint("billing"))
     run()
     assert as_set(L.read_ledger(spark, tables["ledger"])) == expected
+    changes = L.ledger_changes(spark, tables["ledger"]).collect()
+    assert {row.ids for row in L.read_ledger(spark, tables["ledger"]).collect()} == {
+        ",".join(sorted(row.added_ids for row in changes if row.window_start == start)) for start in {row.window_start for row in changes}
+    }
+    assert [(row.cost_before, row.cost_after) for row in sorted(changes, key=lambda row: row.batch_id) if row.added_ids in ("k4", "k5")] == [(0.0, 1050.0), (1050.0, 2100.0)]
+    late = {row.id: row.lateness_ms for row in spark.read.parquet(tables["late"]).collect()}
+    assert late == {"f": 11 * 60_000, "h": 30 * 60_000}
     assert spark.read.parquet(tables["archive"]).count() == 9 + 5
     assert [row.line for row in spark.read.parquet(tables["quarantine"]).collect()] == ["x,y"]
 
@@ -59,6 +67,11 @@ def test_tiers_hold_each_batch_once_in_few_folders(last):
     assert len(folders) <= 7 * 4
 
 
+def test_windows_that_span_months_are_refused():
+    with pytest.raises(ValueError):
+        BillingSettings(window_ms=7 * 60_000)
+
+
 def test_short_window_bill_is_exported_once(spark, tmp_path):
     source = str(tmp_path / "in")
     paths = StreamPaths(str(tmp_path / "tables"), str(tmp_path / "checkpoints"))
