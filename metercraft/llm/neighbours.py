@@ -115,12 +115,31 @@ def best_of(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: n
 def nearest_neighbours(embeddings: DataFrame, is_query: F.Column, nearest: int = NEAREST) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the vectors nearest to each row for which ``is_query`` holds, by cosine.
 
-    Vectors of different sizes aren't compared. A query without any other vector has no row.
+    Vectors of different sizes aren't compared. A query that meets fewer than ``nearest``
+    vectors under its axes is compared with all of them, so it has fewer rows only if
+    there are no more vectors. Of equal vectors, those with the smallest vec_id count.
     """
     vectors = stored(comparable(embeddings), "vectors")
     among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     members = vectors.withColumn("among_equals", among_equals).where(F.col("among_equals") <= nearest + 1).drop("among_equals")
-    members, queries = stored(filed(members, 1), "filed-vectors"), stored(filed(vectors.where(is_query), PROBES), "probes")
+    best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+
+    def ranked(found: DataFrame) -> DataFrame:
+        once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return once.withColumn("rank", best).where(F.col("rank") <= nearest)
+
+    met = compared(stored(filed(members, 1), "filed-vectors"), stored(filed(vectors.where(is_query), PROBES), "probes"), nearest)
+    met = stored(ranked(met), "neighbours")
+    enough = met.where(F.col("rank") == nearest).select(F.col("query_id").alias("vec_id"))
+    # These and all members lie under one axis of a table of their own. Without such queries no vector is moved.
+    one_axis = ("vec_id", "vector", "size", F.lit(0).alias("axis"), F.lit(-1).alias("hash_table"))
+    lacking = stored(vectors.where(is_query).join(enough, "vec_id", "left_anti").select(*one_axis), "lacking-neighbours")
+    more = compared(members.select(*one_axis), lacking, nearest)
+    return ranked(met.select("query_id", "vec_id", "score").union(more)).select("query_id", "rank", "vec_id", "score")
+
+
+def compared(members: DataFrame, queries: DataFrame, nearest: int) -> DataFrame:
+    """``(query_id, vec_id, score)``: the nearest members that each query has under each axis."""
 
     def pieces(rows: DataFrame, name: str, most: int) -> DataFrame:
         # One row for each table and axis.
@@ -145,9 +164,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: F.Column, nearest: int =
         return pa.table([np.concatenate(column) for column in columns], ["query_id", "vec_id", "score"])
 
     asked, there = dealt(queries, "query", "vector").groupBy(KEYS), dealt(members, "vector", "query").groupBy(KEYS)
-    found = asked.cogroup(there).applyInArrow(compare, FOUND).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
+    return asked.cogroup(there).applyInArrow(compare, FOUND)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
