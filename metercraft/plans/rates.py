@@ -17,7 +17,7 @@ from metercraft.config import DEFAULTS, BillingSettings
 from metercraft.functions import billing as B
 from metercraft.functions import timecols as TC
 from metercraft.operators import billing as OB
-from metercraft.operators.prices import with_period_prices
+from metercraft.operators.prices import price_list, with_period_prices
 from metercraft.plans.parsed_sql import ACCEPTED_CTE, PARSED_MESSAGES_CTE
 from metercraft.session import use_utc
 from metercraft.sources.tables import Tables
@@ -339,3 +339,37 @@ SELECT strftime(event_time, '%m-%Y') AS billing_cycle, subscription_id, event_na
 FROM priced WHERE billed <> correct GROUP BY ALL
 """
 )
+
+
+def effective_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The negotiated price of each key from when to when, after corrections and overlaps are resolved."""
+    use_utc(spark)
+    return price_list(Tables(spark, data_dir).rate_periods())
+
+
+# Looks up the price at each instant at which a period of the key begins or ends.
+EFFECTIVE_PRICE_LIST_SQL = """
+WITH edges AS (
+    SELECT DISTINCT subscription_id, event_name, workflow_name, unnest([valid_from, valid_to]) AS instant
+    FROM rate_periods WHERE unit_cost IS NOT NULL AND workflow_name IS NOT NULL
+),
+priced AS (
+    SELECT e.*, (
+        SELECT arg_max(p.unit_cost, (p.entered_at, p.period_id)) FROM rate_periods p
+        WHERE p.subscription_id = e.subscription_id AND p.event_name = e.event_name
+          AND p.workflow_name = e.workflow_name AND p.unit_cost IS NOT NULL
+          AND p.valid_from <= e.instant AND (p.valid_to IS NULL OR p.valid_to > e.instant)) AS unit_cost
+    FROM edges e WHERE instant IS NOT NULL
+),
+changed AS (
+    SELECT * FROM priced QUALIFY unit_cost IS DISTINCT FROM
+        lag(unit_cost) OVER (PARTITION BY subscription_id, event_name, workflow_name ORDER BY instant)
+),
+listed AS (
+    SELECT subscription_id, event_name, workflow_name, instant AS valid_from,
+           lead(instant) OVER (PARTITION BY subscription_id, event_name, workflow_name ORDER BY instant) AS valid_to,
+           unit_cost
+    FROM changed
+)
+SELECT * FROM listed WHERE unit_cost IS NOT NULL
+"""

@@ -24,7 +24,7 @@ from metercraft.functions import billing as B
 from metercraft.functions import timecols as TC
 from metercraft.operators import billing as OB
 from metercraft.operators import parse as OP
-from metercraft.operators.prices import with_period_prices
+from metercraft.operators.prices import price_list, with_listed_price
 from metercraft.plans.lateness import revisions_of
 from metercraft.sources import sinks
 from metercraft.streaming.jobs import StreamPaths, run_available, write_revision
@@ -245,6 +245,7 @@ def rated_ledger(
 ) -> str:
     """Keep the 10-minute ledger with each event at the price valid at its own time; returns the table's folder."""
     table = sinks.table_location(paths.tables, settings.table_prefix, "RatedLedger")
+    prices = price_list(periods).persist()
 
     def bills(events: DataFrame) -> DataFrame:
         grouped = OB.with_window(events, settings.window_ms).groupBy("window_start", "window_end", *OB.KEY_COLUMNS).agg(
@@ -260,11 +261,12 @@ def rated_ledger(
         events = accepted_events(messages, catalog, settings).select(
             "message_id", "id", *OB.KEY_COLUMNS, "timestamp_ms", "event_time", "window_day"
         )
-        priced = with_period_prices(events, periods, {"price": F.lit(True)}).drop("message_id", "event_time")
+        priced = with_listed_price(events, prices).drop("message_id", "event_time")
         store = paths.table(f"{settings.table_prefix}_priced_events")
         keep_current(spark, priced, store, "window_day", batch_id, {table: bills})
 
     for_new_messages(spark, source, paths, "rated_ledger", publish, max_files_per_trigger, trigger, settings.state_partitions)
+    prices.unpersist()
     return table
 
 

@@ -78,6 +78,7 @@ CASES = [
     (streams.subscription_cycle_invoice_job, streams.SUBSCRIPTION_CYCLE_INVOICE_JOB_SQL),
     (streams.spend_alert_job, streams.SPEND_ALERT_JOB_SQL),
     (rates.price_correction_job, rates.PRICE_CORRECTION_JOB_SQL),
+    (rates.effective_price_list, rates.EFFECTIVE_PRICE_LIST_SQL),
     (ledger.ledger_snapshot_diff, ledger.LEDGER_SNAPSHOT_DIFF_SQL),
     (usage.peak_open_runs, usage.PEAK_OPEN_RUNS_SQL),
     (stages.event_time, stages.EVENT_TIME_SQL),
