@@ -24,6 +24,7 @@ from metercraft.session import use_utc, with_cluster_settings
 from metercraft.sources.tables import CATALOG_SCHEMA
 from metercraft.streaming.jobs import StreamPaths
 from metercraft.streaming.service import metering_service
+from metercraft.streaming.source import read_text_stream
 
 MODULES = (bills, ingest, lateness, ledger, rates, stages, streams, usage)
 
@@ -47,11 +48,12 @@ def serve(args: argparse.Namespace) -> None:
     use_utc(spark)
     metering_service(
         spark,
-        args.source,
+        read_text_stream(spark, args.source, args.text) if args.text else args.source,
         spark.read.schema(CATALOG_SCHEMA).parquet(args.catalog),
         StreamPaths(f"{args.out}/tables", args.checkpoints or f"{args.out}/checkpoints"),
         BillingSettings(table_prefix=args.prefix),
         trigger={"processingTime": args.every} if args.every else None,
+        with_ids=not args.text,
     )
 
 
@@ -69,6 +71,7 @@ def main(argv: list[str] | None = None) -> int:
     service.add_argument("--out", required=True, help="shared folder for the service's tables")
     service.add_argument("--checkpoints", help="folder for the stream's checkpoint (default: below --out)")
     service.add_argument("--prefix", default=BillingSettings().table_prefix, help="prefix of the table names")
+    service.add_argument("--text", metavar="ATTRIBUTE", help="the files hold texts without ids (JSON); their time, in epoch milliseconds, is in this attribute")
     service.add_argument("--every", help='time between micro-batches, e.g. "2 minutes"; without it, read what is there and stop')
     service.add_argument("--cluster", action="store_true", help="apply the settings for full-scale runs")
     args = parser.parse_args(argv)

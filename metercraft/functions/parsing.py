@@ -32,6 +32,7 @@ STRICT_INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # Causes recorded for lines that do not parse.
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_TIMESTAMP = "bad_timestamp"
+NO_MESSAGE_TIME = "no_message_time"
 
 
 def split_line(line: Column) -> Column:

@@ -16,7 +16,7 @@ from metercraft.operators import billing as OB
 from metercraft.operators import parse as OP
 from metercraft.sources import sinks
 from metercraft.streaming.jobs import LEDGER_KEY, QUARANTINE, StreamPaths, merged_bills, write_revision
-from metercraft.streaming.service import BILL_SCHEMA, for_new_messages, keep_current, with_day
+from metercraft.streaming.service import BILL_SCHEMA, for_new_messages, keep_current, parsed_messages, with_day
 from metercraft.streaming.tiers import add_tiered, read_tiered
 
 SHORT_LEDGER_KEY = (*LEDGER_KEY, "billing_cycle")
@@ -42,18 +42,20 @@ def ingest_messages(
 
 def billing_job(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     catalog: DataFrame,
     paths: StreamPaths,
     settings: BillingSettings = DEFAULTS,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    with_ids: bool = True,
 ) -> dict[str, str]:
     """Quarantine bad lines, archive every parsed event and keep the 10-minute ledger; returns each table's folder.
 
     All tables come from the same micro-batches. The ledger is stored as partial
     bills; ``read_ledger`` gives the current one and ``ledger_changes`` how it came
     about. Billable events that came too late for it are in the table ``late``.
+    ``with_ids`` says whether messages have ids; see ``read_text_stream`` for some without.
     """
     tables = {
         "quarantine": sinks.table_location(paths.tables, settings.table_prefix, QUARANTINE),
@@ -63,7 +65,7 @@ def billing_job(
     }
 
     def publish(messages: DataFrame, batch_id: int) -> None:
-        parsed = OP.parse_lines(messages).persist()
+        parsed = parsed_messages(messages).persist()
         rejected = parsed.where("reason IS NOT NULL").select("message_id", "line", "message_time", "reason")
         write_revision(rejected, tables["quarantine"], batch_id)
         events = parsed.where("reason IS NULL")
@@ -74,7 +76,7 @@ def billing_job(
         add_tiered(bills, tables["ledger"], batch_id, lambda parts: merged_bills(parts, settings))
         parsed.unpersist()
 
-    for_new_messages(spark, source, paths, "billing", publish, max_files_per_trigger, trigger, settings.state_partitions)
+    for_new_messages(spark, source, paths, "billing", publish, max_files_per_trigger, trigger, settings.state_partitions, with_ids)
     return tables
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from metercraft.config import DEFAULTS, BillingSettings
 from metercraft.functions import billing as B
+from metercraft.functions import parsing as P
 from metercraft.functions import timecols as TC
 from metercraft.operators import billing as OB
 from metercraft.operators import parse as OP
@@ -110,13 +111,20 @@ def for_new_messages(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
     buckets: int = DEFAULTS.state_partitions,
+    with_ids: bool = True,
 ) -> None:
     """Call ``publish`` with the messages of each micro-batch that no earlier one had.
 
-    ``source`` is a message folder or any message stream.
+    ``source`` is a message folder or any message stream. Without ids each message
+    counts, copies too; its ``message_id`` is then a number within its micro-batch.
     """
     messages = read_message_stream(spark, source, max_files_per_trigger) if isinstance(source, str) else source
-    ids = MessageIds(spark, paths.table(f"{name}_message_ids"), buckets)
+    ids = MessageIds(spark, paths.table(f"{name}_message_ids"), buckets) if with_ids else None
+
+    def number(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("message_id", F.monotonically_increasing_id()).persist()
+        publish(rows, batch_id)
+        rows.unpersist()
 
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = ids.in_buckets(batch)
@@ -127,10 +135,16 @@ def for_new_messages(
         rows.unpersist()
 
     run_available(
-        messages.writeStream.foreachBatch(step).option("checkpointLocation", paths.checkpoint(name)), trigger=trigger
+        messages.writeStream.foreachBatch(step if with_ids else number).option("checkpointLocation", paths.checkpoint(name)), trigger=trigger
     )
 
 
+def parsed_messages(messages: DataFrame) -> DataFrame:
+    """``parse_lines`` of live messages; one without a message time can't be billed, so it has a ``reason`` too."""
+    no_time = F.when(F.col("message_time").isNull(), F.lit(P.NO_MESSAGE_TIME))
+    return OP.parse_lines(messages).withColumn("reason", F.coalesce("reason", no_time))
+
+
 def accepted_events(messages: DataFrame, catalog: DataFrame, settings: BillingSettings) -> DataFrame:
     """Billable events that come before their window closes, with the window and its day."""
     windowed = OB.with_window(OB.billable_events(messages, catalog), settings.window_ms)
@@ -152,6 +166,7 @@ def metering_service(
     settings: BillingSettings = DEFAULTS,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    with_ids: bool = True,
 ) -> dict[str, str]:
     """Archive, reject, export, invoice and bill every message of one stream; returns each table's folder.
 
@@ -175,10 +190,11 @@ def metering_service(
         return sinks.map_columns(revisions, with_day(sinks.invoice_spec(), "window_day"))
 
     def publish(messages: DataFrame, batch_id: int) -> None:
-        parsed = OP.parse_lines(messages)
+        parsed = parsed_messages(messages)
         write_revision(sinks.archive_rows(parsed.where("reason IS NULL")), tables[sinks.ARCHIVE], batch_id)
         rejected = parsed.where("reason IS NOT NULL").select("message_id", "line", "message_time", "reason")
         write_revision(rejected, tables[REJECTS], batch_id)
+        messages = messages.where("message_time IS NOT NULL")
         events = OB.in_range_events(messages, columns=("id", *OB.KEY_COLUMNS)).drop("message_id")
         keep_current(
             spark,
@@ -199,7 +215,7 @@ def metering_service(
             {tables[LEDGER]: ledger, tables[sinks.INVOICE]: invoice},
         )
 
-    for_new_messages(spark, source, paths, "service", publish, max_files_per_trigger, trigger, settings.state_partitions)
+    for_new_messages(spark, source, paths, "service", publish, max_files_per_trigger, trigger, settings.state_partitions, with_ids)
     return tables
 
 

@@ -1,11 +1,14 @@
-"""The message stream: a file source with the declared message schema."""
+"""The message stream: files of prepared messages, or of plain texts with a time attribute."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from metercraft.functions.parsing import strict_long
+from metercraft.functions.timecols import instant
 from metercraft.sources.tables import MESSAGE_SCHEMA
 
 
@@ -32,3 +35,27 @@ def read_message_stream(
     if base_path:
         reader = reader.option("basePath", base_path)
     return reader.parquet(path)
+
+
+def read_text_stream(
+    spark: SparkSession, path: str, time_attribute: str = "timestamp_ms", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream text messages that have no id, only a time attribute in epoch milliseconds.
+
+    Files hold one JSON object a line, with the text as ``payload`` and a map of texts as
+    ``attributes``. The result has the message schema with ids left null. The
+    message time is null if the attribute is missing or no such number. Where a line
+    isn't such an object, it is taken as the text, without attributes.
+    """
+    reader = spark.readStream.schema("payload string, attributes map<string, string>, broken string")
+    reader = reader.option("columnNameOfCorruptRecord", "broken")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    unknown = F.lit(None)
+    return reader.json(path).select(
+        unknown.cast("bigint").alias("message_id"),
+        F.coalesce("payload", "broken", F.lit("")).alias("line"),
+        instant(strict_long(F.col("attributes")[time_attribute])).alias("message_time"),
+        unknown.cast("timestamp").alias("publish_time"),
+        unknown.cast("string").alias("ordering_key"),
+    )

@@ -1,9 +1,11 @@
 """Live billing without streaming state: many micro-batches, restarts and repeated ones give what one run gives."""
 
+import json
 import os
 import re
 
 import pytest
+from helpers import ms
 from test_streaming import FILES, as_set, batch_ledger, catalog, minute, write_file
 
 from metercraft.config import BillingSettings
@@ -14,6 +16,7 @@ from metercraft.streaming import live as L
 from metercraft.streaming import tiers
 from metercraft.streaming.jobs import StreamPaths
 from metercraft.streaming.message_ids import MessageIds
+from metercraft.streaming.source import read_text_stream
 
 
 def forget_last_commit(checkpoint):
@@ -118,3 +121,33 @@ def test_upsert_rewrites_only_touched_slices(spark, tmp_path):
         assert got["k7"] == (2.0, "new") and got["k100"] == (3.0, "new") and got["k8"] == (1.0, "old") and got[None] == (None, None)
     after = table.newest()
     assert 1 <= sum(after[part] != before.get(part) for part in after) <= 2
+
+
+def test_text_messages_without_ids(spark, tmp_path):
+    source = tmp_path / "sent"
+    source.mkdir()
+    paths = StreamPaths(str(tmp_path / "tables"), str(tmp_path / "checkpoints"))
+
+    def send(name, *messages):
+        (source / name).write_text("\n".join(json.dumps({"payload": text, "attributes": given}) for text, given in messages))
+
+    def run():
+        return L.billing_job(spark, read_text_stream(spark, str(source), max_files_per_trigger=1), catalog(spark), paths, with_ids=False)
+
+    def event(name, at):
+        return f"{name},StructureStarted,wf,u,s1,c,{ms(minute(at))}"
+
+    # Made up: a text sent twice at one time, a line break, and messages without a usable time.
+    time = {"timestamp_ms": str(ms(minute(2)))}
+    send("a.json", (event("a", 1), time), (event("a", 1), time), ("x,\ny", time))
+    run()
+    send("b.json", (event("a", 1), time), (event("b", 1), {}), (event("c", 1), {"timestamp_ms": "soon"}))
+    (source / "c.json").write_text("{not an object\n")
+    for _ in range(2):
+        tables = run()
+        assert [(row.event_count, row.ids) for row in L.read_ledger(spark, tables["ledger"]).collect()] == [(3, "a,a,a")]
+        rejected = sorted((row.reason, row.line) for row in spark.read.parquet(tables["quarantine"]).collect())
+        assert rejected == [
+            ("no_message_time", event("b", 1)), ("no_message_time", event("c", 1)), ("too_few_fields", "x,\ny"), ("too_few_fields", "{not an object")
+        ]
+        forget_last_commit(paths.checkpoint("billing"))
