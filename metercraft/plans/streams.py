@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metercraft.config import DEFAULTS, BillingSettings
+from metercraft.config import DAY_MS, DEFAULTS, BillingSettings
 from metercraft.operators import billing as OB
 from metercraft.plans.bills import BILLING_EXPORT_SQL, SHORT_WINDOW_BILLING_SQL
 from metercraft.plans.bills import MONTHLY_INVOICE_SQL as _MONTHLY_INVOICE_SQL
@@ -24,6 +24,7 @@ from metercraft.session import new_work_dir, use_utc
 from metercraft.sources.tables import Tables, table_path
 from metercraft.streaming import jobs as J
 from metercraft.streaming import live as L
+from metercraft.streaming import outcomes as O
 from metercraft.streaming import service as S
 
 
@@ -247,3 +248,57 @@ SELECT subscription_id, billing_cycle, min(message_time) AS reached_at, min(n)::
 FROM running WHERE n * 1050.0 >= 31500.0 GROUP BY subscription_id, billing_cycle
 """
 )
+
+
+def stored_ledger_stream_job(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
+    """The stored ledger with every newly billed event of the message stream added to its record."""
+    t, source, paths = _setup(spark, data_dir, "stored-ledger")
+    return L.read_carried_ledger(spark, L.stored_ledger_job(spark, source, t.catalog(), t.stored_ledger(), paths, settings), settings)
+
+
+STORED_LEDGER_STREAM_JOB_SQL = f"""
+WITH new AS ({LIVE_LEDGER_SQL}),
+both_sides AS (
+    SELECT coalesce(n.entity_key, s.entity_key) AS entity_key, n.entity_key IS NOT NULL AS billed,
+           coalesce(n.billing_cycle_id, s.billing_cycle_id) AS billing_cycle_id,
+           coalesce(n.subscription_id, s.subscription_id) AS subscription_id,
+           coalesce(n.event_name, s.event_name) AS event_name,
+           coalesce(n.workflow_name, s.workflow_name) AS workflow_name, s.cost, s.ids,
+           list_sort(list_concat(string_split(n.ids, ','),
+                                 list_filter(string_split(coalesce(s.ids, ''), ','), lambda x: x <> ''))) AS items
+    FROM new n FULL OUTER JOIN ledger_entities s ON n.entity_key = s.entity_key
+)
+SELECT entity_key, billing_cycle_id, subscription_id, event_name, workflow_name,
+       CASE WHEN billed THEN (len(items) * 1050.0)::DOUBLE ELSE cost END AS cost,
+       CASE WHEN billed THEN array_to_string(items, ',') ELSE ids END AS ids
+FROM both_sides
+"""
+
+
+def message_outcome_job(
+    spark: SparkSession, data_dir: str, bound_ms: int = DAY_MS, settings: BillingSettings = DEFAULTS
+) -> DataFrame:
+    """What became of every message, with the window it was billed in and what it cost."""
+    t, source, paths = _setup(spark, data_dir, "outcomes")
+    tables = O.message_outcomes(spark, source, t.catalog(), paths, bound_ms, settings)
+    return S.read_stored(spark, tables["outcomes"], O.OUTCOME_SCHEMA)
+
+
+MESSAGE_OUTCOME_JOB_SQL = (
+    PARSED_MESSAGES_CTE
+    + """
+, found AS (
+    SELECT m.message_id, m.message_time, e.id, e.subscription_id, w.window_start, CASE
+        WHEN e.message_id IS NULL THEN 'rejected'
+        WHEN e.event_name NOT IN (SELECT event_name FROM event_catalog WHERE billable) THEN 'free'
+        WHEN w.message_id IS NULL THEN 'out_of_range'
+        WHEN w.event_time > m.message_time + INTERVAL 24 HOUR THEN 'skewed'
+        WHEN m.message_time < w.window_end THEN 'on_time'
+        WHEN m.message_time < w.window_end + INTERVAL 10 MINUTE THEN 'late' ELSE 'dropped' END AS outcome
+    FROM msg m LEFT JOIN events e USING (message_id) LEFT JOIN windowed w USING (message_id)
+)
+SELECT message_id, message_time, id, subscription_id, outcome, window_start,
+       CASE WHEN outcome IN ('on_time', 'late') THEN 1050.0 ELSE 0.0 END::DOUBLE AS cost
+FROM found
+"""
+)

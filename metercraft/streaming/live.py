@@ -20,6 +20,10 @@ from metercraft.streaming.service import BILL_SCHEMA, for_new_messages, keep_cur
 from metercraft.streaming.tiers import add_tiered, read_tiered
 
 SHORT_LEDGER_KEY = (*LEDGER_KEY, "billing_cycle")
+CARRIED_SCHEMA = (
+    "entity_key string, billing_cycle_id string, subscription_id string, event_name string, workflow_name string, "
+    "cost double, ids string, added_ids array<string>"
+)
 
 
 def ingest_messages(
@@ -136,3 +140,67 @@ def short_window_job(
 
     for_new_messages(spark, source, paths, "short_bills", publish, max_files_per_trigger, trigger, settings.state_partitions)
     return tables
+
+
+def carried_records(parts: DataFrame) -> DataFrame:
+    """One row per key from stored records and the bills that were added to them.
+
+    ``added_ids`` holds the ids of new events, apart from the stored text: an empty
+    id is an event among them, and a fault in the text.
+    """
+    billed = F.size("added_ids") > 0
+    named = ("billing_cycle_id", *OB.KEY_COLUMNS)
+    merged = parts.groupBy("entity_key").agg(
+        # The names of a bill count, not those of the record that it adds to.
+        F.max_by(F.struct(*named), billed).alias("names"),
+        F.max("cost").alias("cost"),
+        F.max("ids").alias("ids"),
+        F.flatten(F.collect_list("added_ids")).alias("added_ids"),
+    )
+    return merged.select("entity_key", "names.*", "cost", "ids", "added_ids")
+
+
+def stored_ledger_job(
+    spark: SparkSession,
+    source: str | DataFrame,
+    catalog: DataFrame,
+    stored: DataFrame,
+    paths: StreamPaths,
+    settings: BillingSettings = DEFAULTS,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+) -> str:
+    """Carry on a stored ledger from the message stream; returns the folder for ``read_carried_ledger``.
+
+    The first micro-batch takes the stored records in. Each one adds its own bills in
+    a folder of its own, so one that is delivered again replaces what it added.
+    """
+    table = sinks.table_location(paths.tables, settings.table_prefix, "CarriedLedger")
+    columns = [field.split()[0] for field in CARRIED_SCHEMA.split(", ")]
+
+    def publish(messages: DataFrame, batch_id: int) -> None:
+        bills = OB.accepted_window_bill(OB.billable_events(messages, catalog), settings.lateness_ms, settings)
+        added = bills.withColumn("added_ids", F.split("ids", ",", -1)).withColumns(
+            {"ids": F.lit(None).cast("string"), "cost": F.lit(None).cast("double")}
+        )
+        rows = added.select(*columns)
+        if batch_id == 0:
+            rows = rows.unionByName(stored.withColumn("added_ids", F.array().cast("array<string>")).select(*columns))
+        add_tiered(rows, table, batch_id, carried_records)
+
+    for_new_messages(spark, source, paths, "stored_ledger", publish, max_files_per_trigger, trigger, settings.state_partitions)
+    return table
+
+
+def read_carried_ledger(spark: SparkSession, path: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
+    """The current record of every key; one without new events is as it was stored."""
+    records = read_tiered(spark, path, CARRIED_SCHEMA, carried_records)
+    stored_ids = F.filter(F.split(F.coalesce("ids", F.lit("")), ",", -1), lambda item: item != "")
+    ids, billed = F.concat(stored_ids, "added_ids"), F.size("added_ids") > 0
+    return records.select(
+        "entity_key",
+        "billing_cycle_id",
+        *OB.KEY_COLUMNS,
+        F.when(billed, B.cost(F.size(ids), settings.unit_cost)).otherwise(F.col("cost")).alias("cost"),
+        F.when(billed, B.sorted_ids(ids)).otherwise(F.col("ids")).alias("ids"),
+    )

@@ -16,6 +16,7 @@ from metercraft.streaming import live as L
 from metercraft.streaming import tiers
 from metercraft.streaming.jobs import StreamPaths
 from metercraft.streaming.message_ids import MessageIds
+from metercraft.streaming.outcomes import message_outcomes
 from metercraft.streaming.source import read_text_stream
 
 
@@ -151,3 +152,39 @@ def test_text_messages_without_ids(spark, tmp_path):
             ("no_message_time", event("b", 1)), ("no_message_time", event("c", 1)), ("too_few_fields", "x,\ny"), ("too_few_fields", "{not an object")
         ]
         forget_last_commit(paths.checkpoint("billing"))
+
+
+def test_stored_ledger_takes_each_event_once(spark, tmp_path):
+    source = str(tmp_path / "in")
+    paths = StreamPaths(str(tmp_path / "tables"), str(tmp_path / "checkpoints"))
+    for i, rows in enumerate(FILES):
+        write_file(spark, source, i, rows)
+    write_file(spark, source, 4, [(20, "", 1, 1), (21, "z", 1, 2)])
+    key = next(row.entity_key for row in batch_ledger(spark, source).collect() if "a" in row.ids)
+    # Made up: a record that gains events, with a stray comma, and one that doesn't, with a wrong cost.
+    stored = spark.createDataFrame([(key, "old", "s0", "e", "w", 1.0, "q,,a"), ("k", "c", "s", "e", "w", 7.0, "x,,")], LEDGER_SCHEMA)
+    for _ in range(2):
+        table = L.stored_ledger_job(spark, f"{source}/*", catalog(spark), stored, paths, max_files_per_trigger=1)
+        got = {row.entity_key: row for row in L.read_carried_ledger(spark, table).collect()}
+        assert (got["k"].cost, got["k"].ids, got["k"].billing_cycle_id) == (7.0, "x,,", "c")
+        assert (got[key].cost, got[key].ids, got[key].subscription_id) == (9450.0, ",a,a,b,d,e,i,q,z", "s1")
+        forget_last_commit(paths.checkpoint("stored_ledger"))
+
+
+def test_corrections_and_costs_on_time_add_up_to_the_bills(spark, tmp_path):
+    source = str(tmp_path / "in")
+    paths = StreamPaths(str(tmp_path / "tables"), str(tmp_path / "checkpoints"))
+    for i, rows in enumerate(FILES):
+        write_file(spark, source, i, rows)
+    write_file(spark, source, 4, [(20, "k", 7, 12), (21, "l", 7, 8), (22, "far", 9000, 8)])
+    for _ in range(2):
+        tables = message_outcomes(spark, f"{source}/*", catalog(spark), paths, max_files_per_trigger=1)
+        outcomes = spark.read.parquet(tables["outcomes"])
+        assert outcomes.count() == 13
+        found = {row.id: row.outcome for row in outcomes.where("id IS NOT NULL").collect()}
+        assert found == dict(a="on_time", b="on_time", c="on_time", d="late", e="late", f="dropped", g="on_time", h="dropped", i="on_time", k="late", l="on_time", far="skewed")
+        assert [row.id for row in spark.read.parquet(tables["skewed"]).collect()] == ["far"]
+        assert {row.id for row in spark.read.parquet(tables["dropped"]).collect()} == {"f", "h"}
+        changes = sorted((row.batch_id, row.cost_before, row.cost_after) for row in spark.read.parquet(tables["corrections"]).collect())
+        assert changes == [(1, 2100.0, 3150.0), (2, 3150.0, 4200.0), (4, 6300.0, 7350.0)]
+        forget_last_commit(paths.checkpoint("outcomes"))

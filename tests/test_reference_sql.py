@@ -77,6 +77,8 @@ CASES = [
     (streams.rated_ledger_job, streams.RATED_LEDGER_JOB_SQL),
     (streams.subscription_cycle_invoice_job, streams.SUBSCRIPTION_CYCLE_INVOICE_JOB_SQL),
     (streams.spend_alert_job, streams.SPEND_ALERT_JOB_SQL),
+    (streams.stored_ledger_stream_job, streams.STORED_LEDGER_STREAM_JOB_SQL),
+    (streams.message_outcome_job, streams.MESSAGE_OUTCOME_JOB_SQL),
     (rates.price_correction_job, rates.PRICE_CORRECTION_JOB_SQL),
     (rates.effective_price_list, rates.EFFECTIVE_PRICE_LIST_SQL),
     (ledger.ledger_snapshot_diff, ledger.LEDGER_SNAPSHOT_DIFF_SQL),
