@@ -1,7 +1,8 @@
 """Remove passages that a corpus has already had.
 
-Texts are cut into units: lines, and within lines clauses. Letter case and
-the amount of white space don't count. Units with equal digests are brought
+Texts are cut into units: lines, and within lines clauses. Where a line goes on
+without a mark, its own words say where units end, so the same words are cut
+alike whatever stands around them. Letter case and the amount of white space don't count. Units with equal digests are brought
 together over the whole corpus, and all but the first (by doc_id, then place)
 are repeats. Repeated units that follow one another are removed if together
 they have at least ``LEAST_WORDS`` words; so a repeated greeting or licence
@@ -25,11 +26,24 @@ from metercraft.llm.words import FIRST, SECOND, blocks, mixed, split_words
 LEAST_WORDS = 20
 # A clause shorter than this belongs to the unit of the next one.
 CLAUSE_WORDS = 4
+# A word with no clause end this near may end a unit itself.
+UNMARKED_WORDS = 4
 CLAUSE_ENDS = np.isin(np.arange(256), list(b".!?,;:"))
 
 UNITS = "doc_id long, version int, unit int, digest_a long, digest_b long, again boolean"
 
 
+def unmarked_ends(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Words that end a unit inside a long stretch without ``ends``: those with the least hash among their neighbours."""
+    least = np.ones(len(hashes), bool)
+    for away in range(1, CLAUSE_WORDS):
+        least[away:] &= hashes[away:] < hashes[:-away]
+        least[:-away] &= hashes[:-away] <= hashes[away:]
+    before, at = np.concatenate([[0], np.cumsum(ends)]), np.flatnonzero(least)
+    near = before[np.minimum(at + UNMARKED_WORDS + 1, len(ends))] - before[np.maximum(at - UNMARKED_WORDS, 0)]
+    return at[near == 0]
+
+
 def units_of(texts: pa.Array) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
     """Units of each block of texts, with the block's first index: text, number in the text, digest, words, and place in bytes."""
     for begin, part in blocks(texts):
@@ -41,13 +55,14 @@ def units_of(texts: pa.Array) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
         last_in_text = np.append(text[1:] != text[:-1], True)
         line_ends = np.searchsorted(words.feeds, after) > np.searchsorted(words.feeds, words.end)
         ends = CLAUSE_ENDS[np.frombuffer(words.data, np.uint8)[words.end - 1]] | line_ends | last_in_text
+        hashes = words.hashes()
+        ends[unmarked_ends(hashes, ends)] = True
         stops = np.flatnonzero(ends)
         long_enough = np.diff(stops, prepend=-1) >= CLAUSE_WORDS
         stops = stops[long_enough | last_in_text[stops]]
         starts = np.concatenate([[0], stops[:-1] + 1])
         count = stops - starts + 1
         place = np.arange(len(text)) - np.repeat(starts, count)
-        hashes = words.hashes()
         digests = [mixed(np.add.reduceat(mixed(hashes * odd + place.astype(np.uint64)), starts) + count.astype(np.uint64)) for odd in (FIRST, SECOND)]
         owner = text[starts]
         first = np.searchsorted(owner, owner)

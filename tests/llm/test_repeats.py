@@ -98,3 +98,34 @@ def test_document_that_is_an_item_cut_short(spark):
     assert sorted(found) == [36, 39]
     assert (found[39].first_word, found[39].last_word, found[39].similarity) == (0, 38, 35 / 36)
     assert found[39].stop == len(rows[0][1])
+
+
+def test_repeated_passage_without_marks_is_found_inside_lines(spark):
+    plain = lambda seed, count: re.sub(r"[.!?,;:\n]", "", prose(seed, count))
+    rows, places = [], {}
+    for i in range(40):
+        passage = plain(i % 20, 55)
+        before, after = (plain(100 + i, 30), plain(200 + i, 30)) if i % 3 else (prose(100 + i, 30), prose(200 + i, 30))
+        rows.append((i, f"{before} {passage} {after}"))
+        places[i] = (len(before) + 1, len(before) + 1 + len(passage))
+    got = {row.doc_id: row for row in repeated_text.remove_repeats(documents(spark, rows)).collect()}
+    for i in range(40):
+        if i < 20:
+            assert not got[i].removed
+            continue
+        (span,) = got[i].removed
+        start, stop = places[i]
+        assert start <= span.start and span.stop <= stop
+        assert len(rows[i][1][span.start : span.stop].split()) >= 30
+
+
+def test_words_decide_where_unmarked_units_end():
+    make = np.random.default_rng(1)
+    shared, none = make.integers(0, 1 << 60, 60, dtype=np.uint64), np.zeros(100, bool)
+    cuts = []
+    for _ in range(20):
+        around = make.integers(0, 1 << 60, 40, dtype=np.uint64)
+        ends = repeated_text.unmarked_ends(np.concatenate([around[:20], shared, around[20:]]), none)
+        assert (np.diff(ends) >= repeated_text.CLAUSE_WORDS).all()
+        cuts.append([end for end in ends.tolist() if 24 <= end < 76])
+    assert cuts[0] and all(other == cuts[0] for other in cuts)
