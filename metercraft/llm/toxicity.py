@@ -19,6 +19,7 @@ from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import compress, product
 from zlib import crc32
 
 import numpy as np
@@ -38,6 +39,8 @@ THRESHOLD = 0.3
 
 STEM_LETTERS = range(4, 9)
 MOST_TERMS = 2_000
+# Many ordinary words are one edit away from terms of these lengths.
+SHORT_TERMS = range(4, 6)
 NEAR_WORDS = 12
 # What is assumed of misspelled and quoted terms, as documents that were seen already.
 ASSUMED = 2.0
@@ -52,7 +55,8 @@ QUOTE_MARKS = re.compile(r'["“”«»„‘\n]|’(?![^\W\d_])')
 
 
 def edits_allowed(letters: int) -> int:
-    return 0 if letters < 6 else 1 if letters < 10 else 2
+    """How many edits a term of this length may have. Neighbouring letters that changed places are one."""
+    return 0 if letters < SHORT_TERMS[0] else 1 if letters < 10 else 2
 
 
 @dataclass
@@ -66,10 +70,13 @@ class Node:
 
 
 class Lexicon:
-    """Terms in a trie. A term that ends in ``*`` stands for all words that begin with it."""
+    """Terms in a trie. A term that ends in ``*`` stands for all words that begin with it.
 
-    def __init__(self, terms: list[str]):
-        self.root = Node()
+    ``ordinary`` words are never taken for a misspelled short term.
+    """
+
+    def __init__(self, terms: list[str], ordinary: set[str] = frozenset()):
+        self.root, self.ordinary = Node(), ordinary
         self.halves: set[str] = set()
         for term in terms:
             letters, node = term.rstrip("*"), self.root
@@ -84,7 +91,12 @@ class Lexicon:
             # Of a term cut into one part more than it may have edits, some part is spelled right.
             parts = edits_allowed(len(letters)) + 1
             cuts = [len(letters) * i // parts for i in range(parts + 1)]
-            self.halves.update(letters[a:b] for a, b in zip(cuts, cuts[1:]))
+            # Letters that changed places across a cut spoil both sides, so each side is also known that way.
+            for swapped in product((False, True), repeat=parts - 1):
+                spelled = list(letters)
+                for cut in compress(cuts[1:-1], swapped):
+                    spelled[cut - 1 : cut + 1] = spelled[cut], spelled[cut - 1]
+                self.halves.update("".join(spelled[a:b]) for a, b in zip(cuts, cuts[1:]))
         self.sizes = sorted({len(half) for half in self.halves})
 
     def may_match(self, word: str) -> bool:
@@ -95,21 +107,30 @@ class Lexicon:
         if not self.may_match(word):
             return None
         found: list[tuple[int, int, str]] = []
+        ordinary = word in self.ordinary
 
-        def walk(node: Node, state: list[int], letters: int) -> None:
-            # state[i]: edits between the path so far and the first i letters of the word.
-            if node.word and state[-1] <= edits_allowed(letters):
+        def walk(node: Node, state: list[int], letters: int, last: str, earlier: list[int]) -> None:
+            # state[i]: edits between the path so far and the first i letters of the word;
+            # earlier: the same before the path's last letter.
+            allowed = 0 if ordinary and letters in SHORT_TERMS else edits_allowed(letters)
+            if node.word and state[-1] <= allowed:
                 found.append((state[-1], -letters, node.word))
-            if node.stem and min(state) <= edits_allowed(letters):
-                found.append((min(state), -letters, node.stem))
+            # Many words begin nearly like a short stem, so if it is misspelled, nothing may follow it.
+            edits = state[-1] if letters in SHORT_TERMS and min(state) else min(state)
+            if node.stem and edits <= allowed:
+                found.append((edits, -letters, node.stem))
             for letter, child in node.next.items():
                 after = [state[0] + 1]
                 for i, other in enumerate(word):
                     after.append(min(after[i] + 1, state[i + 1] + 1, state[i] + (letter != other)))
-                if min(after) <= edits_allowed(child.longest):
-                    walk(child, after, letters + 1)
-
-        walk(self.root, list(range(len(word) + 1)), 0)
+                    if i and letter == word[i - 1] and other == last:
+                        after[-1] = min(after[-1], earlier[i - 1] + 1)
+                # If the next letters change places, the count goes on from the row before.
+                most = edits_allowed(child.longest)
+                if min(after) <= most or min(state) < most:
+                    walk(child, after, letters + 1, letter, state)
+
+        walk(self.root, list(range(len(word) + 1)), 0, "", [])
         return (min(found)[2], min(found)[0]) if found else None
 
 
@@ -194,8 +215,8 @@ def is_quoted(text: str, edges: list[int], start: int, stop: int) -> bool:
 class ToxicityModel:
     """A learned lexicon with what each term tells, by (term, misspelled, quoted)."""
 
-    def __init__(self, terms: list[str]):
-        self.lexicon = Lexicon(terms)
+    def __init__(self, terms: list[str], ordinary: set[str] = frozenset()):
+        self.lexicon = Lexicon(terms, ordinary)
         # By kind of occurrence: toxic documents that have it, and all that do.
         self.seen: dict[tuple[str, bool, bool], tuple[int, int]] = {}
         self.without = 0.0
@@ -268,7 +289,8 @@ class ToxicityModel:
 def learn(documents: DataFrame, labels: DataFrame, training_size: int = TRAINING_TEXTS) -> ToxicityModel:
     """A model from up to ``training_size`` labelled texts of each class that are not held out."""
     known = distinct_texts(training_texts(documents, labels, "toxic", FOLDS, HELD_OUT_FOLD, training_size))
-    model = ToxicityModel(learn_terms(known))
+    ordinary = {reading for _, label, text in known if not label for word in set(text.lower().split()) for reading in spellings(word)}
+    model = ToxicityModel(learn_terms(known), ordinary)
     model.learn_weights(known)
     model.known.clear()
     return model

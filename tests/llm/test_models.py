@@ -1,6 +1,7 @@
 """Learned scores on small made-up tables, and nearest neighbours against brute force."""
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -45,11 +46,47 @@ def test_terms_in_long_quotations():
 
 
 def test_automaton_finds_terms_within_their_edits():
-    lexicon = toxicity.Lexicon(["pathetic", "scum", "lowei*"])
+    lexicon = toxicity.Lexicon(["pathetic", "scum", "lowei*"], {"scam"})
     found = {word: lexicon.nearest(word) for word in ("pathetic", "pathetc", "patheticc", "scum", "scam", "loweient", "lowa")}
     assert found == {"pathetic": ("pathetic", 0), "pathetc": ("pathetic", 1), "patheticc": ("pathetic", 1), "scum": ("scum", 0), "scam": None, "loweient": ("lowei*", 0), "lowa": None}
 
 
+def plain_edits(a, b):
+    """Edits between two words by the full table; neighbours that changed places are one."""
+    rows = [[max(i, j) for j in range(len(b) + 1)] for i in range(len(a) + 1)]
+    for i in range(1, len(a) + 1):
+        for j in range(1, len(b) + 1):
+            rows[i][j] = min(rows[i - 1][j] + 1, rows[i][j - 1] + 1, rows[i - 1][j - 1] + (a[i - 1] != b[j - 1]))
+            if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
+                rows[i][j] = min(rows[i][j], rows[i - 2][j - 2] + 1)
+    return rows[-1][-1]
+
+
+def test_nearest_terms_equal_brute_force():
+    make = random.Random(4)
+    terms = sorted({"".join(make.choices("abcd", k=make.randint(4, 11))) for _ in range(60)})
+    lexicon = toxicity.Lexicon(terms)
+    for _ in range(1500):
+        word = list(make.choice(terms))
+        for _ in range(make.randint(0, 3)):
+            at = make.randrange(len(word) - 1)
+            word[at : at + 2] = make.choice([word[at : at + 2][::-1], word[at : at + 1], ["x", *word[at : at + 2]], ["x", word[at + 1]]])
+            if len(word) < 2:
+                break
+        word = "".join(word)
+        near = [(plain_edits(term, word), -len(term), term) for term in terms]
+        near = [found for found in near if found[0] <= toxicity.edits_allowed(-found[1])]
+        assert lexicon.nearest(word) == ((min(near)[2], min(near)[0]) if near else None), word
+
+
+def test_misspelled_short_terms():
+    # Mild insults stand for the terms; the last three words are ordinary ones.
+    model = toxicity.ToxicityModel(["idiot", "moro*"], {"idiom", "motor", "more"})
+    found = {word: model.term_of(word.encode()) for word in ("idiot", "idoit", "idiots", "id1ot!", "m0ro", "morons", "idiom", "motor", "more")}
+    wrong = ("idiot", True)
+    assert found == {"idiot": ("idiot", False), "idoit": wrong, "idiots": wrong, "id1ot!": wrong, "m0ro": ("moro*", True), "morons": ("moro*", False), "idiom": None, "motor": None, "more": None}
+
+
 def held_out_accuracy(scores, labels, label):
     joined = scores.where("held_out").join(labels.where(F.col(label).isNotNull()), "doc_id")
     return joined.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0]
@@ -58,7 +95,10 @@ def held_out_accuracy(scores, labels, label):
 def test_held_out_accuracy(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     labels = table(spark, data_dir, "labels")
-    assert held_out_accuracy(toxicity.toxicity_scores(spark, data_dir), labels, "toxic") > 0.9
+    scores = toxicity.toxicity_scores(spark, data_dir)
+    assert held_out_accuracy(scores, labels, "toxic") > 0.9
+    # Calling nothing toxic would be right for most texts too.
+    assert held_out_accuracy(scores, labels.where("toxic = 1"), "toxic") > 0.5
     assert held_out_accuracy(quality.quality_scores(spark, data_dir), labels, "quality") > 0.9
 
 
