@@ -29,6 +29,12 @@ def escaped(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])(\\*)" + CONTROL_TAIL, r"$1$2\\$3")
 
 
+def tokens_at_most(text: Column) -> Column:
+    """About how many tokens a text has: ordinary ASCII text by its length, and of all else each byte may be one."""
+    plain = F.length(F.regexp_replace(text, r"[^\x00-\x7F]+", ""))
+    return F.ceil(plain / CHARACTERS_A_TOKEN) + F.octet_length(text) - plain
+
+
 def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])(\\*)\\" + CONTROL_TAIL, "$1$2$3")
 
@@ -47,7 +53,7 @@ def training_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKEN
     conversation = Window.partitionBy("conv_id")
     turns = conversations.select("conv_id", "turn", *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")])
     turns = turns.withColumn("place", F.row_number().over(in_order))
-    turns = turns.withColumn("tokens", F.ceil(F.length("text") / CHARACTERS_A_TOKEN) + 4)
+    turns = turns.withColumn("tokens", tokens_at_most(F.col("text")) + 4)
     turns = turns.withColumn("is_system", (F.col("place") == 1) & (F.col("role") == "system"))
 
     # Turns that end within the same stretch of half a window go together; with the

@@ -1,6 +1,10 @@
 """Conversations read back from their training windows. All turns are made up for the tests."""
 
 import hashlib
+import os
+import re
+
+from tokenizers import Tokenizer
 
 from metercraft.llm import chat
 
@@ -49,5 +53,16 @@ def test_windows_keep_the_budget_and_the_system_turn(spark):
     assert sum(row.text.count("<|turn|>") - row.n_repeated for row in windows) == 80
 
 
+def test_windows_of_any_script_fit_in_real_tokens(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    said = ["Could you please explain how the engine works today? ", "Не могли бы вы объяснить, как работает двигатель? ", "请问您能解释一下发动机是如何工作的吗？"]
+    rows = [(i, turn, ["user", "assistant"][turn % 2], text * (1 + turn % 5)) for i, text in enumerate(said) for turn in range(120)]
+    windows = chat.training_windows(spark.createDataFrame(rows, TURNS)).collect()
+    assert {row.conv_id for row in windows} == {0, 1, 2}
+    for row in windows:
+        parts = re.split(r"<\|\w+\|>", row.text)
+        assert len(parts) + sum(len(tokenizer.encode(part, add_special_tokens=False).ids) for part in parts) <= chat.WINDOW_TOKENS
+
+
 def test_no_conversation(spark):
     assert chat.conversation_digests(spark.createDataFrame([], TURNS)).count() == 0
