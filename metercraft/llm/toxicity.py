@@ -77,7 +77,9 @@ class Lexicon:
 
     def __init__(self, terms: list[str], ordinary: set[str] = frozenset()):
         self.root, self.ordinary = Node(), ordinary
-        self.halves: set[str] = set()
+        # What some part of a word has to be, by its place, for any term to be near: in words that
+        # may be a misspelled short term, and in longer ones.
+        self.parts: dict[bool, dict[tuple[int, int], set[str]]] = {True: defaultdict(set), False: defaultdict(set)}
         for term in terms:
             letters, node = term.rstrip("*"), self.root
             for letter in letters:
@@ -88,19 +90,26 @@ class Lexicon:
                 node.stem = term
             else:
                 node.word = term
+            short = len(letters) in SHORT_TERMS
+            if short and node.stem:
+                self.parts[False][0, len(letters)].add(letters)
             # Of a term cut into one part more than it may have edits, some part is spelled right.
-            parts = edits_allowed(len(letters)) + 1
-            cuts = [len(letters) * i // parts for i in range(parts + 1)]
+            edits = edits_allowed(len(letters))
+            cuts = [len(letters) * i // (edits + 1) for i in range(edits + 2)]
             # Letters that changed places across a cut spoil both sides, so each side is also known that way.
-            for swapped in product((False, True), repeat=parts - 1):
+            for swapped in product((False, True), repeat=edits):
                 spelled = list(letters)
                 for cut in compress(cuts[1:-1], swapped):
                     spelled[cut - 1 : cut + 1] = spelled[cut], spelled[cut - 1]
-                self.halves.update("".join(spelled[a:b]) for a, b in zip(cuts, cuts[1:]))
-        self.sizes = sorted({len(half) for half in self.halves})
+                for a, b in zip(cuts, cuts[1:]):
+                    # Edits before a part move it; nothing is before the first one.
+                    for moved in range(-edits, edits + 1) if a else (0,):
+                        for parts in (self.parts[True],) if short else self.parts.values():
+                            parts[a + moved, b + moved].add("".join(spelled[a:b]))
 
     def may_match(self, word: str) -> bool:
-        return any(word[i : i + size] in self.halves for size in self.sizes for i in range(len(word) - size + 1))
+        parts = self.parts[len(word) <= SHORT_TERMS[-1] + edits_allowed(SHORT_TERMS[-1])]
+        return any(word[a:b] in known for (a, b), known in parts.items())
 
     def nearest(self, word: str) -> tuple[str, int] | None:
         """The term with the fewest edits to the word, and their number; None if no term is near enough."""
@@ -125,9 +134,9 @@ class Lexicon:
                     after.append(min(after[i] + 1, state[i + 1] + 1, state[i] + (letter != other)))
                     if i and letter == word[i - 1] and other == last:
                         after[-1] = min(after[-1], earlier[i - 1] + 1)
-                # If the next letters change places, the count goes on from the row before.
+                # If the next letter changed places with this one, the count goes on from the row before.
                 most = edits_allowed(child.longest)
-                if min(after) <= most or min(state) < most:
+                if min(after) <= most or any(edits < most and letter == other for edits, other in zip(state, word[1:])):
                     walk(child, after, letters + 1, letter, state)
 
         walk(self.root, list(range(len(word) + 1)), 0, "", [])
