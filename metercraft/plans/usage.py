@@ -550,3 +550,79 @@ SELECT subscription_id, date_trunc('month', started_at) AS month_start, count(*)
 FROM open_runs GROUP BY 1, 2
 """
 )
+
+
+PAST_WEEKS = 8
+
+
+def unusual_usage_weeks(spark: SparkSession, data_dir: str, factor: float = 2) -> DataFrame:
+    """Weeks in which a subscription's billable events left the range of its eight weeks before."""
+    t = _tables(spark, data_dir)
+    events = OB.billable_events(t.messages(), t.catalog())
+    counts = events.groupBy("subscription_id", F.to_date(F.date_trunc("week", "event_time")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("event_count")
+    )
+    return unusual_weeks(counts, t.messages().agg(F.max("message_time")).scalar(), factor)
+
+
+def unusual_weeks(counts: DataFrame, clock: Column, factor: float = 2) -> DataFrame:
+    """Surges above ``factor`` times the most, and drops below the least divided by it, of the past eight weeks.
+
+    ``counts`` has the weeks with events, one row each; others count as zero. Only
+    weeks that ended by ``clock`` are judged, and only where the subscription is old
+    enough. An empty week can be a drop only if the week before had events, so
+    one row after each week stands for all of them, however long a silence or
+    however far off a wrong clock.
+    """
+    if factor < 1:
+        raise ValueError("the factor must be at least 1")
+    after = counts.select("subscription_id", F.date_add("week_start", 7).alias("week_start"), F.lit(0).cast("bigint").alias("event_count"))
+    weeks = counts.unionByName(after).groupBy("subscription_id", "week_start").agg(F.sum("event_count").alias("event_count"))
+    weeks = weeks.withColumn("day", F.unix_date("week_start"))
+    every = Window.partitionBy("subscription_id").orderBy("day")
+    past = every.rangeBetween(-7 * PAST_WEEKS, -7)
+    # A week without a row had no events.
+    least = F.when(F.count("day").over(past) == PAST_WEEKS, F.min("event_count").over(past)).otherwise(0)
+    compared = weeks.select(
+        "subscription_id",
+        "week_start",
+        "event_count",
+        least.alias("past_least"),
+        F.coalesce(F.max("event_count").over(past), F.lit(0)).alias("past_most"),
+        (F.col("day") - F.first("day").over(every) >= 7 * PAST_WEEKS).alias("old_enough"),
+    )
+    kind = F.when(F.col("event_count") > F.lit(factor) * F.col("past_most"), "surge").when(
+        F.lit(factor) * F.col("event_count") < F.col("past_least"), "drop"
+    )
+    judged = compared.where(F.col("old_enough") & (F.date_add("week_start", 7).cast("timestamp") <= clock))
+    return judged.withColumn("kind", kind).where("kind IS NOT NULL").select(
+        "subscription_id", "week_start", "kind", "event_count", "past_least", "past_most"
+    )
+
+
+UNUSUAL_USAGE_WEEKS_SQL = (
+    PARSED_MESSAGES_CTE
+    + """
+, weekly AS (
+    SELECT subscription_id, CAST(date_trunc('week', event_time) AS DATE) AS week_start, count(*) AS n
+    FROM billable GROUP BY 1, 2
+),
+candidates AS (
+    SELECT DISTINCT subscription_id, CAST(week_start + 7 * k AS DATE) AS week_start
+    FROM weekly, (SELECT unnest(range(0, 10))::INTEGER AS k)
+),
+compared AS (
+    SELECT c.subscription_id, c.week_start, coalesce(any_value(now.n), 0) AS n,
+           min(coalesce(past.n, 0)) AS least, max(coalesce(past.n, 0)) AS most
+    FROM candidates c CROSS JOIN (SELECT unnest(range(1, 9))::INTEGER AS back)
+    LEFT JOIN weekly now ON now.subscription_id = c.subscription_id AND now.week_start = c.week_start
+    LEFT JOIN weekly past ON past.subscription_id = c.subscription_id AND past.week_start = c.week_start - 7 * back
+    GROUP BY 1, 2
+)
+SELECT subscription_id, week_start, CASE WHEN n > 2 * most THEN 'surge' ELSE 'drop' END AS kind,
+       n::BIGINT AS event_count, least::BIGINT AS past_least, most::BIGINT AS past_most
+FROM compared JOIN (SELECT subscription_id, min(week_start) AS first_week FROM weekly GROUP BY 1) USING (subscription_id)
+WHERE week_start - 56 >= first_week AND (n > 2 * most OR 2 * n < least)
+  AND week_start + 7 <= (SELECT max(message_time AT TIME ZONE 'UTC') FROM usage_lines)
+"""
+)

@@ -83,6 +83,7 @@ CASES = [
     (rates.effective_price_list, rates.EFFECTIVE_PRICE_LIST_SQL),
     (ledger.ledger_snapshot_diff, ledger.LEDGER_SNAPSHOT_DIFF_SQL),
     (usage.peak_open_runs, usage.PEAK_OPEN_RUNS_SQL),
+    (usage.unusual_usage_weeks, usage.UNUSUAL_USAGE_WEEKS_SQL),
     (stages.event_time, stages.EVENT_TIME_SQL),
     (stages.tumbling_window, stages.TUMBLING_WINDOW_SQL),
     (stages.billing_key, stages.BILLING_KEY_SQL),
