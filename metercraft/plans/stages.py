@@ -9,6 +9,9 @@ output tables.
 
 from __future__ import annotations
 
+import datetime as dt
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from metercraft.functions import billing as B
 from metercraft.functions import timecols as TC
 from metercraft.operators import billing as OB
 from metercraft.operators import parse as OP
+from metercraft.operators.pseudonyms import with_pseudonyms
 from metercraft.plans.parsed_sql import PARSED_MESSAGES_CTE, WINDOW_BILL_SELECT
 from metercraft.session import new_work_dir, use_utc
 from metercraft.sources import sinks
@@ -157,6 +161,23 @@ def append_table(spark: SparkSession, data_dir: str, settings: BillingSettings =
 APPEND_TABLE_SQL = EVENT_ARCHIVE_SQL
 
 
+def archive_pseudonym_job(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.datetime = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc),
+    secret: str | None = None,
+    settings: BillingSettings = DEFAULTS,
+) -> DataFrame:
+    """Write an event archive without the user names of events before ``cutoff``, and read it back.
+
+    To go on from the table with a later cutoff, pass a secret and keep it; without
+    one, a random secret is used and forgotten.
+    """
+    rows = with_pseudonyms(event_archive(spark, data_dir, settings), cutoff, secret or token_hex(32))
+    path = sinks.append_table(rows, new_work_dir(spark, "pseudonyms"), settings.table_prefix, sinks.ARCHIVE)
+    return spark.read.schema(sinks.schema_ddl(sinks.archive_spec())).parquet(path)
+
+
 def map_columns(spark: SparkSession, data_dir: str, settings: BillingSettings = DEFAULTS) -> DataFrame:
     """The 10-minute bill mapped to the billing-record layout through its ordered column spec."""
     return sinks.map_columns(OB.window_bill(_billable(spark, data_dir), settings), sinks.billing_record_spec())
