@@ -47,6 +47,9 @@ class MessageIds:
         )
 
     def in_buckets(self, messages: DataFrame) -> DataFrame:
-        """One row per message with its publish day, placed as the table is and persisted there."""
-        once = one_per_message(messages).withColumn("publish_day", F.to_date("publish_time"))
-        return once.repartition(self.buckets, "message_id").persist()
+        """One row per message with its publish day, placed as the table is and persisted there.
+
+        Copies of a message meet in its bucket, so that messages are shuffled once.
+        """
+        once = one_per_message(messages.repartition(self.buckets, "message_id"))
+        return once.withColumn("publish_day", F.to_date("publish_time")).persist()

@@ -28,7 +28,7 @@ from metercraft.operators import parse as OP
 from metercraft.operators.prices import price_list, with_listed_price
 from metercraft.plans.lateness import revisions_of
 from metercraft.sources import sinks
-from metercraft.streaming.jobs import StreamPaths, run_available, write_revision
+from metercraft.streaming.jobs import LEDGER_KEY, StreamPaths, run_available, write_revision
 from metercraft.streaming.message_ids import MessageIds
 from metercraft.streaming.source import read_message_stream
 
@@ -59,6 +59,16 @@ def read_stored(spark: SparkSession, path: str, schema: str | T.StructType) -> D
         return spark.createDataFrame([], schema)
 
 
+def stored_batch(
+    spark: SparkSession, schema: T.StructType, path: str, part: str, batch_id: int
+) -> tuple[DataFrame, DataFrame]:
+    """A micro-batch's stored rows, and the earlier rows of the same partitions; no others are read."""
+    stored = read_stored(spark, path, T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())]))
+    new = stored.where(F.col("batch_id") == batch_id)
+    earlier = stored.where(F.col("batch_id") < batch_id).join(new.select(part).distinct(), part, "left_semi")
+    return new.select(*schema.names), earlier.select(*schema.names)
+
+
 def add_batch(spark: SparkSession, rows: DataFrame, path: str, part: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Store a micro-batch's rows; returns them and the earlier rows of the same partitions.
 
@@ -67,21 +77,12 @@ def add_batch(spark: SparkSession, rows: DataFrame, path: str, part: str, batch_
     """
     together = rows.hint("rebalance", F.col(part))
     together.write.mode("overwrite").partitionBy(part).parquet(f"{path}/batch_id={batch_id}")
-    stored = read_stored(spark, path, T.StructType([*rows.schema.fields, T.StructField("batch_id", T.IntegerType())]))
-    new = stored.where(F.col("batch_id") == batch_id)
-    earlier = stored.where(F.col("batch_id") < batch_id).join(new.select(part).distinct(), part, "left_semi")
-    return new.select(*rows.columns), earlier.select(*rows.columns)
+    return stored_batch(spark, rows.schema, path, part, batch_id)
 
 
 def replace_partitions(rows: DataFrame, path: str, part: str) -> None:
     """Write the partitions that ``rows`` hold anew and leave the others."""
-    (
-        rows.hint("rebalance", F.col(part))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part)
-        .parquet(path)
-    )
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
 
 
 def keep_current(
@@ -99,7 +100,43 @@ def keep_current(
     """
     new, earlier = add_batch(spark, rows, store, part, batch_id)
     for path, compute in results.items():
-        replace_partitions(compute(earlier.unionByName(new)), path, part)
+        replace_partitions(compute(earlier.unionByName(new)).hint("rebalance", F.col(part)), path, part)
+
+
+def by_bill(rows: DataFrame) -> DataFrame:
+    """Deal rows to tasks by ranges of the key of their bill.
+
+    Rows of one bill then meet without another shuffle. A task has few days, so it
+    writes few files into a table partitioned by day.
+    """
+    return rows.repartitionByRange(*LEDGER_KEY)
+
+
+def keep_bills(
+    spark: SparkSession,
+    rows: DataFrame,
+    columns: list[str],
+    store: str,
+    part: str,
+    batch_id: int,
+    deal: Callable[[DataFrame], DataFrame],
+    results: dict[str, Callable[[DataFrame], DataFrame]],
+) -> None:
+    """``keep_current`` for results grouped by the key of a bill, with one shuffle for all of them.
+
+    ``rows`` are dealt out ``by_bill``, and ``part`` is a day that follows from their
+    window. ``columns`` are stored; ``deal`` makes rows like ``rows`` of stored ones.
+    """
+    new = rows.persist()
+    kept = new.select(*columns)
+    kept.write.mode("overwrite").partitionBy(part).parquet(f"{store}/batch_id={batch_id}")
+    stored, earlier = stored_batch(spark, kept.schema, store, part, batch_id)
+    # Days without earlier rows are complete as they are.
+    together = new if earlier.isEmpty() else deal(earlier.unionByName(stored)).persist()
+    for path, compute in results.items():
+        replace_partitions(compute(together), path, part)
+    together.unpersist()
+    new.unpersist()
 
 
 def for_new_messages(
@@ -146,8 +183,9 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
 
 
 def accepted_events(messages: DataFrame, catalog: DataFrame, settings: BillingSettings) -> DataFrame:
-    """Billable events that come before their window closes, with the window and its day."""
-    windowed = OB.with_window(OB.billable_events(messages, catalog), settings.window_ms)
+    """Billable events of distinct messages that come before their window closes, with the window and its day."""
+    billable = OP.with_event_time(OB.billable_filter(OP.parsed_rows(messages), catalog))
+    windowed = OB.with_window(billable, settings.window_ms)
     return OB.accepted(windowed, settings.lateness_ms).withColumn("window_day", F.to_date("window_start"))
 
 
@@ -177,17 +215,22 @@ def metering_service(
     suffixes = (sinks.ARCHIVE, sinks.BILLING_RECORD, sinks.INVOICE, LEDGER, REJECTS)
     tables = {suffix: sinks.table_location(paths.tables, settings.table_prefix, suffix) for suffix in suffixes}
 
-    def records(events: DataFrame) -> DataFrame:
+    def in_short_windows(events: DataFrame) -> DataFrame:
+        return by_bill(OB.with_short_window(events, settings))
+
+    def records(windowed: DataFrame) -> DataFrame:
         spec = with_day(sinks.billing_record_spec(), "message_day")
-        return sinks.map_columns(OB.short_window_bill(events, settings), spec)
+        return sinks.map_columns(OB.short_bills(windowed, settings), spec)
+
+    def in_windows(events: DataFrame) -> DataFrame:
+        return by_bill(OB.with_window(events, settings.window_ms))
 
-    def ledger(events: DataFrame) -> DataFrame:
-        bills = OB.accepted_window_bill(events, settings.lateness_ms, settings)
+    def ledger(windowed: DataFrame) -> DataFrame:
+        bills = OB.accepted_bills(windowed, settings.lateness_ms, settings)
         return bills.withColumn("window_day", F.to_date("window_start"))
 
-    def invoice(events: DataFrame) -> DataFrame:
-        revisions = revisions_of(OB.with_window(events, settings.window_ms), settings)
-        return sinks.map_columns(revisions, with_day(sinks.invoice_spec(), "window_day"))
+    def invoice(windowed: DataFrame) -> DataFrame:
+        return sinks.map_columns(revisions_of(windowed, settings), with_day(sinks.invoice_spec(), "window_day"))
 
     def publish(messages: DataFrame, batch_id: int) -> None:
         parsed = parsed_messages(messages)
@@ -195,23 +238,30 @@ def metering_service(
         rejected = parsed.where("reason IS NOT NULL").select("message_id", "line", "message_time", "reason")
         write_revision(rejected, tables[REJECTS], batch_id)
         messages = messages.where("message_time IS NOT NULL")
-        events = OB.in_range_events(messages, columns=("id", *OB.KEY_COLUMNS)).drop("message_id")
-        keep_current(
+        events = OP.with_event_time(OP.parsed_rows(messages)).select(
+            "id", *OB.KEY_COLUMNS, "message_time", "event_time", F.to_date("message_time").alias("message_day")
+        )
+        keep_bills(
             spark,
-            events.withColumn("message_day", F.to_date("message_time")),
+            in_short_windows(events),
+            events.columns,
             paths.table(f"{settings.table_prefix}_service_events"),
             "message_day",
             batch_id,
+            in_short_windows,
             {tables[sinks.BILLING_RECORD]: records},
         )
-        keep_current(
+        billed = accepted_events(messages, catalog, settings).select(
+            "id", *OB.KEY_COLUMNS, "timestamp_ms", "message_time", "window_day"
+        )
+        keep_bills(
             spark,
-            accepted_events(messages, catalog, settings).select(
-                "id", *OB.KEY_COLUMNS, "timestamp_ms", "message_time", "window_day"
-            ),
+            in_windows(billed),
+            billed.columns,
             paths.table(f"{settings.table_prefix}_service_billed_events"),
             "window_day",
             batch_id,
+            in_windows,
             {tables[LEDGER]: ledger, tables[sinks.INVOICE]: invoice},
         )
 
@@ -263,8 +313,11 @@ def rated_ledger(
     table = sinks.table_location(paths.tables, settings.table_prefix, "RatedLedger")
     prices = price_list(periods).persist()
 
-    def bills(events: DataFrame) -> DataFrame:
-        grouped = OB.with_window(events, settings.window_ms).groupBy("window_start", "window_end", *OB.KEY_COLUMNS).agg(
+    def in_windows(events: DataFrame) -> DataFrame:
+        return by_bill(OB.with_window(events, settings.window_ms))
+
+    def bills(windowed: DataFrame) -> DataFrame:
+        grouped = windowed.groupBy("window_start", "window_end", *OB.KEY_COLUMNS).agg(
             F.count(F.lit(1)).alias("event_count"),
             F.count("price").alias("priced_events"),
             F.sum(F.coalesce("price", F.lit(settings.unit_cost).cast(B.PRICE_TYPE))).cast("double").alias("cost"),
@@ -279,7 +332,7 @@ def rated_ledger(
         )
         priced = with_listed_price(events, prices).drop("message_id", "event_time")
         store = paths.table(f"{settings.table_prefix}_priced_events")
-        keep_current(spark, priced, store, "window_day", batch_id, {table: bills})
+        keep_bills(spark, in_windows(priced), priced.columns, store, "window_day", batch_id, in_windows, {table: bills})
 
     for_new_messages(spark, source, paths, "rated_ledger", publish, max_files_per_trigger, trigger, settings.state_partitions)
     prices.unpersist()

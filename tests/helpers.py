@@ -18,3 +18,9 @@ def messages(spark, lines, times=None):
 
 def ms(when: dt.datetime) -> int:
     return int(when.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+
+def exchanges(df) -> int:
+    """How often the rows of a DataFrame are shuffled on their way."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.rsplit("== Initial Plan ==", 1)[-1].count("Exchange ")

@@ -3,9 +3,13 @@
 import datetime as dt
 from decimal import Decimal
 
+from helpers import exchanges
+from pyspark.sql import functions as F
 from test_streaming import FILES, as_set, batch_ledger, catalog, minute, write_file
 
 from metercraft.__main__ import main
+from metercraft.operators import billing as OB
+from metercraft.plans.lateness import revisions_of
 from metercraft.plans.ledger import snapshot_diff
 from metercraft.plans.usage import peaks_of
 from metercraft.sources.tables import LEDGER_SCHEMA, PERIOD_SCHEMA, SUBSCRIPTION_SCHEMA
@@ -35,6 +39,20 @@ def test_service_started_twice_loses_and_repeats_nothing(spark, tmp_path):
     }
 
 
+def test_events_dealt_by_bill_are_billed_and_revised_without_another_shuffle(spark):
+    rows = [("s1", "StructureStarted", "wf", name, minute(at), minute(at)) for name, at in (("a", 1), ("b", 5), ("c", 15))]
+    events = spark.createDataFrame(rows, "subscription_id string, event_name string, workflow_name string, id string, event_time timestamp, message_time timestamp")
+    events = events.withColumn("timestamp_ms", F.unix_millis("event_time"))
+    windowed = S.by_bill(OB.with_window(events, 10 * 60_000))
+    ledger, revisions = OB.accepted_bills(windowed, 10 * 60_000), revisions_of(windowed)
+    short = OB.short_bills(S.by_bill(OB.with_short_window(events)))
+    assert sorted(row.ids for row in ledger.collect()) == ["a,b", "c"]
+    assert sorted((row.revision, row.ids) for row in revisions.collect()) == [(1, "a"), (1, "c"), (2, "a,b")]
+    assert sorted(row.ids for row in short.collect()) == ["a", "b", "c"]
+    for bills in (ledger, revisions, short):
+        assert exchanges(bills) == 1
+
+
 def test_events_have_the_price_of_their_own_time(spark, tmp_path):
     source = str(tmp_path / "in")
     write_file(spark, source, 0, [(1, "a", 1, 1), (2, "b", 5, 5), (3, "c", 15, 15), (4, "d", 25, 25)])
