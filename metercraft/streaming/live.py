@@ -16,7 +16,7 @@ from metercraft.operators import billing as OB
 from metercraft.operators import parse as OP
 from metercraft.sources import sinks
 from metercraft.streaming.jobs import LEDGER_KEY, QUARANTINE, StreamPaths, merged_bills, write_revision
-from metercraft.streaming.service import BILL_SCHEMA, for_new_messages, keep_current, parsed_messages, with_day
+from metercraft.streaming.service import BILL_SCHEMA, by_bill, for_new_messages, keep_bills, parsed_messages, with_day
 from metercraft.streaming.tiers import add_tiered, read_tiered
 
 SHORT_LEDGER_KEY = (*LEDGER_KEY, "billing_cycle")
@@ -133,10 +133,12 @@ def short_window_job(
         return sinks.map_columns(ledger(parts), with_day(sinks.billing_record_spec(), "message_day"))
 
     def publish(messages: DataFrame, batch_id: int) -> None:
-        bills = OB.short_window_bill(OB.in_range_events(messages, columns=("id", *OB.KEY_COLUMNS)), settings)
+        events = OP.with_event_time(OP.parsed_rows(messages)).select("id", *OB.KEY_COLUMNS, "message_time", "event_time")
+        bills = OB.short_bills(by_bill(OB.with_short_window(events, settings)), settings)
+        bills = bills.withColumn("message_day", F.to_date("window_start"))
         store = paths.table(f"{settings.table_prefix}_short_bill_parts")
         results = {tables["ledger"]: ledger, tables["export"]: export}
-        keep_current(spark, bills.withColumn("message_day", F.to_date("window_start")), store, "message_day", batch_id, results)
+        keep_bills(spark, bills, bills.columns, store, "message_day", batch_id, by_bill, results)
 
     for_new_messages(spark, source, paths, "short_bills", publish, max_files_per_trigger, trigger, settings.state_partitions)
     return tables

@@ -5,7 +5,7 @@ import os
 import re
 
 import pytest
-from helpers import ms
+from helpers import exchanges, ms
 from test_streaming import FILES, as_set, batch_ledger, catalog, minute, write_file
 
 from metercraft.config import BillingSettings
@@ -86,6 +86,26 @@ def test_short_window_bill_is_exported_once(spark, tmp_path):
     assert sorted(map(tuple, exported)) == [("s1", 1050.0, "c"), ("s1", 2100.0, "a,b")]
 
 
+def test_messages_are_shuffled_once_to_find_copies(spark, tmp_path):
+    rows = [(n, "x", minute(n), minute(n), None) for n in (1, 2, 2, 3)]
+    once = MessageIds(spark, str(tmp_path / "ids"), 4).in_buckets(spark.createDataFrame(rows, MESSAGE_SCHEMA))
+    assert sorted(row.message_id for row in once.collect()) == [1, 2, 3]
+    assert exchanges(once) == 1
+
+
+def test_short_window_bills_grow_with_later_batches_and_new_days(spark, tmp_path):
+    source, day = str(tmp_path / "in"), 24 * 60
+    paths = StreamPaths(str(tmp_path / "tables"), str(tmp_path / "checkpoints"))
+    write_file(spark, source, 0, [(1, "a", 1, 2), (2, "b", 1, 9)])
+    write_file(spark, source, 1, [(3, "c", 1, day + 2)])
+    write_file(spark, source, 2, [(4, "d", 1, 3), (5, "e", 1, day + 2), (6, "f", 1, 2 * day)])
+    tables = L.short_window_job(spark, f"{source}/*", paths, max_files_per_trigger=1)
+    forget_last_commit(paths.checkpoint("short_bills"))
+    L.short_window_job(spark, f"{source}/*", paths, max_files_per_trigger=1)
+    for table, ids in (("ledger", "ids"), ("export", "Ids")):
+        assert sorted(row[ids] for row in spark.read.parquet(tables[table]).collect()) == ["a,d", "b", "c,e", "f"]
+
+
 def test_stored_message_ids_are_not_shuffled(spark, tmp_path):
     def messages(*numbers):
         return spark.createDataFrame([(n, "x", minute(n), minute(n), None) for n in numbers], MESSAGE_SCHEMA)
